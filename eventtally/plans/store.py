@@ -24,11 +24,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventtally.session import path_exists
+
 from eventtally import schemas
 from eventtally.functions.time import minute_bucket_or_fail, minute_of
 from eventtally.operators.dedupe import ARRIVAL, drop_known, first_copies
@@ -61,11 +62,19 @@ class BatchResult:
 
 
 class CommitStore:
-    """The ledger, rollups and batch log under one root folder."""
+    """The ledger, rollups and batch log under one root folder.
+
+    ``base_ledger`` and ``base_rollups`` are the tables of an earlier run the store resumes
+    from. They are read in place, never copied, and stay visible until a reset (both) or a
+    compaction snapshot (the rollups) supersedes them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame | None = None,
+                 base_rollups: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_ledger = base_ledger
+        self.base_rollups = base_rollups
 
     # -- layout -------------------------------------------------------------------------
     def _path(self, table: str) -> str:
@@ -76,32 +85,17 @@ class CommitStore:
 
     def _raw(self, table: str) -> DataFrame:
         schema = T.StructType(TABLES[table].fields + PARTS)
+        if not path_exists(self.spark, self._path(table)):
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self._path(table)).parquet(self._path(table))
 
     def _write(self, table: str, commit_id: str, attempt: str, df: DataFrame) -> None:
         cols = [f.name for f in TABLES[table].fields]
         df.select(*cols).write.mode("errorifexists").parquet(self._part(table, commit_id, attempt))
 
-    # -- creation -----------------------------------------------------------------------
-    def exists(self) -> bool:
-        try:
-            self._raw("batch_log").limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
-
-    def create(self) -> "CommitStore":
-        """Create the three tables if missing (an empty ``init`` commit)."""
-        if not self.exists():
-            for table in ("ledger", "rollups"):
-                self._write(table, "init", "0", self.spark.createDataFrame([], TABLES[table]))
-            self._log("init", "0", "init", 0, 0, seq=0)
-        return self
-
     # -- the batch log ------------------------------------------------------------------
-    def _log(self, commit_id: str, attempt: str, kind: str, inserted: int, duplicates: int, seq: int | None = None):
-        if seq is None:
-            seq = (self._raw("batch_log").agg(F.max("seq")).first()[0] or 0) + 1
+    def _log(self, commit_id: str, attempt: str, kind: str, inserted: int, duplicates: int) -> None:
+        seq = (self._raw("batch_log").agg(F.max("seq")).first()[0] or 0) + 1
         row = self.spark.createDataFrame([(seq, kind, inserted, duplicates)],
                                          "seq bigint, kind string, inserted bigint, duplicates bigint")
         self._write("batch_log", commit_id, attempt, row.withColumn("logged_at", F.current_timestamp()))
@@ -115,26 +109,39 @@ class CommitStore:
                .select("inserted", "duplicates").first())
         return None if row is None else BatchResult(commit_id, row["inserted"], row["duplicates"], replayed=True)
 
-    def _visible(self, for_rollups: bool) -> DataFrame:
+    def _last(self, kind: str):
         log = self._raw("batch_log")
-        reset = log.agg(F.coalesce(F.max(F.when(F.col("kind") == "reset", F.col("seq"))), F.lit(-1))).scalar()
-        cond = F.col("seq") > reset
+        return log.agg(F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("seq"))), F.lit(-1))).scalar()
+
+    def _visible(self, for_rollups: bool) -> DataFrame:
+        cond = F.col("seq") > self._last("reset")
         if for_rollups:
-            snap = log.agg(F.coalesce(F.max(F.when(F.col("kind") == "snapshot", F.col("seq"))), F.lit(-1))).scalar()
-            cond = cond & (F.col("seq") >= snap)
-        return log.where(cond).select("commit_id", "attempt")
+            cond = cond & (F.col("seq") >= self._last("snapshot"))
+        return self._raw("batch_log").where(cond).select("commit_id", "attempt")
 
-    # -- reads --------------------------------------------------------------------------
-    def ledger(self) -> DataFrame:
-        """Ids counted by visible commits."""
-        return self._raw("ledger").join(self._visible(False), ["commit_id", "attempt"], "left_semi").select("event_id")
+    def _base_visible(self, for_rollups: bool):
+        visible = self._last("reset") < 0
+        if for_rollups:
+            visible = visible & (self._last("snapshot") < 0)
+        return visible
 
+    # -- reads --------------------------------------------------------------------------
     def ledger_rows(self) -> DataFrame:
         return self._raw("ledger").join(self._visible(False), ["commit_id", "attempt"], "left_semi")
 
+    def ledger(self) -> DataFrame:
+        """Ids counted so far: the base ledger plus the ids of visible commits."""
+        ids = self.ledger_rows().select("event_id")
+        if self.base_ledger is not None:
+            ids = self.base_ledger.select("event_id").where(self._base_visible(False)).unionByName(ids)
+        return ids
+
     def rollups(self) -> DataFrame:
         """The store: visible rollup rows merged per (bucket, type)."""
         parts = self._raw("rollups").join(self._visible(True), ["commit_id", "attempt"], "left_semi")
+        if self.base_rollups is not None:
+            cols = ["bucket", "type", "count", "total"]
+            parts = self.base_rollups.where(self._base_visible(True)).select(*cols).unionByName(parts.select(*cols))
         return merge_rollups(parts)
 
     def results(self) -> DataFrame:
@@ -143,19 +150,6 @@ class CommitStore:
                 .where(F.col("kind") == "apply").select("commit_id", "seq", "inserted", "duplicates"))
 
     # -- writes -------------------------------------------------------------------------
-    def seed(self, ledger: DataFrame, rollups: DataFrame, commit_id: str = "seed") -> BatchResult:
-        """Resume from an earlier run: its ledger ids and rollups as one commit."""
-        found = self.result(commit_id)
-        if found:
-            return found
-        attempt = uuid.uuid4().hex
-        ids = ledger.select("event_id", *[F.lit(None).cast(t).alias(c) for c, t in
-                                          (("bucket", "timestamp"), ("type", "string"), ("value", "double"))])
-        self._write("ledger", commit_id, attempt, ids)
-        self._write("rollups", commit_id, attempt, rollups)
-        self._log(commit_id, attempt, "seed", 0, 0)
-        return BatchResult(commit_id, 0, 0)
-
     def apply(self, commit_id: str, events: DataFrame, order: Sequence[str] = ARRIVAL) -> BatchResult:
         """Apply one batch all-or-nothing; applying a logged commit again changes nothing.
 
@@ -199,14 +193,13 @@ class CommitStore:
     def reset(self, commit_id: str | None = None) -> BatchResult:
         """Empty the store and the ledger: every id counts again afterwards.
 
-        The reset is logged first and hides every earlier commit, which is what overwriting
-        the batch log, then ledger and rollups, with empty tables achieves - without
-        deleting anything.
+        The reset is logged first and hides every earlier commit and the base tables, which
+        is what overwriting the batch log, then ledger and rollups, with empty tables
+        achieves - without deleting anything.
         """
         commit_id = commit_id or f"reset-{uuid.uuid4().hex[:12]}"
         found = self.result(commit_id)
         if found:
             return found
-        attempt = uuid.uuid4().hex
-        self._log(commit_id, attempt, "reset", 0, 0)
+        self._log(commit_id, uuid.uuid4().hex, "reset", 0, 0)
         return BatchResult(commit_id, 0, 0)
