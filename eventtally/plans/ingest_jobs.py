@@ -239,3 +239,17 @@ firsts AS (SELECT * FROM ided QUALIFY row_number() OVER (PARTITION BY event_id O
 SELECT make_timestamp((epoch_us(occurred_at) // 60000000) * 60000000) AS bucket, type,
        count(*) AS count, sum(value) AS total
 FROM firsts GROUP BY ALL"""
+
+REJECTED_REQUESTS_SQL = "WITH " + REQUEST_CTES + """,
+elem_detail AS (
+  SELECT request_id, flatten(list(list_transform(issues, lambda f: pos || ':' || f) ORDER BY pos)) AS d
+  FROM checked GROUP BY request_id
+),
+r AS (
+  SELECT v.request_id, v.received_at,
+         CASE WHEN v.problem IS NULL THEN coalesce(e.d, []) ELSE list_concat([v.problem], coalesce(e.d, [])) END AS detail
+  FROM verdict v LEFT JOIN elem_detail e USING (request_id) WHERE NOT v.ok
+)
+SELECT request_id, 'invalid_event' AS error, CAST(len(detail) AS INTEGER) AS issue_count, detail,
+       timezone('UTC', received_at) AS received_at
+FROM r"""

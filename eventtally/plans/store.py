@@ -75,6 +75,7 @@ class CommitStore:
         self.root = root.rstrip("/")
         self.base_ledger = base_ledger
         self.base_rollups = base_rollups
+        self._pinned_log: DataFrame | None = None
 
     # -- layout -------------------------------------------------------------------------
     def _path(self, table: str) -> str:
@@ -110,14 +111,25 @@ class CommitStore:
         return None if row is None else BatchResult(commit_id, row["inserted"], row["duplicates"], replayed=True)
 
     def _last(self, kind: str):
-        log = self._raw("batch_log")
+        log = self._log_rows()
         return log.agg(F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("seq"))), F.lit(-1))).scalar()
 
+    def pinned(self) -> "CommitStore":
+        """A read view fixed at the commits logged now: every read through it sees the same
+        version, however many commits land meanwhile (the few log rows are pinned)."""
+        rows = self._raw("batch_log").collect()
+        view = CommitStore(self.spark, self.root, self.base_ledger, self.base_rollups)
+        view._pinned_log = self.spark.createDataFrame(rows, self._raw("batch_log").schema)
+        return view
+
+    def _log_rows(self) -> DataFrame:
+        return self._pinned_log if self._pinned_log is not None else self._raw("batch_log")
+
     def _visible(self, for_rollups: bool) -> DataFrame:
         cond = F.col("seq") > self._last("reset")
         if for_rollups:
             cond = cond & (F.col("seq") >= self._last("snapshot"))
-        return self._raw("batch_log").where(cond).select("commit_id", "attempt")
+        return self._log_rows().where(cond).select("commit_id", "attempt")
 
     def _base_visible(self, for_rollups: bool):
         visible = self._last("reset") < 0
@@ -146,7 +158,7 @@ class CommitStore:
 
     def results(self) -> DataFrame:
         """Batch results of visible commits that applied events."""
-        return (self._raw("batch_log").join(self._visible(False), ["commit_id", "attempt"], "left_semi")
+        return (self._log_rows().join(self._visible(False), ["commit_id", "attempt"], "left_semi")
                 .where(F.col("kind") == "apply").select("commit_id", "seq", "inserted", "duplicates"))
 
     # -- writes -------------------------------------------------------------------------
