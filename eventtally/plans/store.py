@@ -95,8 +95,18 @@ class CommitStore:
         df.select(*cols).write.mode("errorifexists").parquet(self._part(table, commit_id, attempt))
 
     # -- the batch log ------------------------------------------------------------------
-    def _log(self, commit_id: str, attempt: str, kind: str, inserted: int, duplicates: int) -> None:
-        seq = (self._raw("batch_log").agg(F.max("seq")).first()[0] or 0) + 1
+    def _state(self, commit_id: str) -> tuple[BatchResult | None, int]:
+        """One read of the batch log: the commit's recorded result, if any, and the last seq."""
+        mine = F.when(F.col("commit_id") == commit_id, F.struct("inserted", "duplicates"))
+        row = self._raw("batch_log").agg(F.max("seq").alias("seq"), F.max(mine).alias("mine")).first()
+        found = None if row["mine"] is None else BatchResult(commit_id, row["mine"]["inserted"],
+                                                              row["mine"]["duplicates"], replayed=True)
+        return found, row["seq"] or 0
+
+    def _log(self, commit_id: str, attempt: str, kind: str, inserted: int, duplicates: int,
+             seq: int | None = None) -> None:
+        if seq is None:
+            seq = self._state(commit_id)[1] + 1
         row = self.spark.createDataFrame([(seq, kind, inserted, duplicates)],
                                          "seq bigint, kind string, inserted bigint, duplicates bigint")
         self._write("batch_log", commit_id, attempt, row.withColumn("logged_at", F.current_timestamp()))
@@ -106,9 +116,7 @@ class CommitStore:
 
     def result(self, commit_id: str) -> BatchResult | None:
         """The recorded result of a logged commit, or None."""
-        row = (self._raw("batch_log").where(F.col("commit_id") == commit_id)
-               .select("inserted", "duplicates").first())
-        return None if row is None else BatchResult(commit_id, row["inserted"], row["duplicates"], replayed=True)
+        return self._state(commit_id)[0]
 
     def _last(self, kind: str):
         log = self._log_rows()
@@ -172,24 +180,25 @@ class CommitStore:
         """
         if not SAFE_ID.match(commit_id):
             raise ValueError(f"commit id must match {SAFE_ID.pattern}: {commit_id!r}")
-        found = self.result(commit_id)
+        found, last_seq = self._state(commit_id)
         if found:
             return found
         attempt = uuid.uuid4().hex
         timed = "occurred_at" if "occurred_at" in events.columns else "occurred_text"
-        seen = Observation(f"batch_{attempt}")
+        seen, kept = Observation(f"in_{attempt}"), Observation(f"out_{attempt}")
         observed = events.select("event_id", *order, "type", "value", timed).observe(
             seen, F.count(F.lit(1)).alias("events"))
         claimed = drop_known(first_copies(observed, order=order), self.ledger())
         bucket = (minute_of(F.col("occurred_at")) if timed == "occurred_at"
                   else minute_bucket_or_fail("occurred_text", "event_id"))
-        self._write("ledger", commit_id, attempt, claimed.select("event_id", bucket.alias("bucket"), "type", "value"))
-        total = int(seen.get.get("events", 0))
+        rows = claimed.select("event_id", bucket.alias("bucket"), "type", "value").observe(
+            kept, F.count(F.lit(1)).alias("claimed"))
+        self._write("ledger", commit_id, attempt, rows)
+        total, inserted = int(seen.get.get("events", 0)), int(kept.get.get("claimed", 0))
         written = self._raw("ledger").where((F.col("commit_id") == commit_id) & (F.col("attempt") == attempt))
         deltas = written.groupBy("bucket", "type").agg(F.count(F.lit(1)).alias("count"), F.sum("value").alias("total"))
         self._write("rollups", commit_id, attempt, deltas)
-        inserted = written.count()
-        self._log(commit_id, attempt, "apply", inserted, total - inserted)
+        self._log(commit_id, attempt, "apply", inserted, total - inserted, seq=last_seq + 1)
         return BatchResult(commit_id, inserted, total - inserted)
 
     def compact(self, commit_id: str) -> BatchResult:
