@@ -197,7 +197,7 @@ accepted_events AS (
   FROM checked c SEMI JOIN verdict v ON v.request_id = c.request_id AND v.ok
 )"""
 
-PARSE_REQUESTS_SQL = "WITH " + REQUEST_CTES + """
+REQUEST_ELEMENTS_SQL = "WITH " + REQUEST_CTES + """
 SELECT request_id, CAST(pos AS INTEGER) AS pos, CAST(e AS VARCHAR) AS element, timezone('UTC', received_at) AS received_at
 FROM elems
 UNION ALL

@@ -60,8 +60,8 @@ def merge_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -
     return s.rollups()
 
 
-STORE_SQL = "WITH " + STORE_CTES + " SELECT bucket, type, count, total FROM store"
-MERGE_ROLLUPS_SQL = STORE_SQL
+STORE_AFTER_LOG_SQL = "WITH " + STORE_CTES + " SELECT bucket, type, count, total FROM store"
+MERGE_ROLLUPS_SQL = STORE_AFTER_LOG_SQL
 
 
 def aggregate_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def aggregate_log(spark: SparkSession, data_dir: str, root: str | None = None) -
     return s.rollups()
 
 
-AGGREGATE_LOG_SQL = STORE_SQL
+AGGREGATE_LOG_SQL = STORE_AFTER_LOG_SQL
 
 
 def reset_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
