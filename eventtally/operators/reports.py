@@ -124,22 +124,23 @@ def exactness_audit(decoded: DataFrame, ledger: DataFrame, rollups: DataFrame, s
     """Reconcile deliveries with the store: counted minus expected must be 0 and values agree.
 
     ``store`` is any store built from ``rollups`` and the log; a store that counts repeats
-    shows a positive drift.
+    shows a positive drift. The first copies are computed with the same plan as the
+    counting job's, so Spark can reuse that exchange when both run in one query.
     """
-    first = first_copies(decoded.select("event_id", "timestamp", "partition", "offset", "value"), count_as="copies")
+    first = first_copies(decoded.select("event_id", "timestamp", "partition", "offset", "tenant_id", "type",
+                                        "value", "occurred_text"))
     flagged = first.join(_known_flag(ledger), "event_id", "left")
     seen = flagged.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("published"),
         F.count("event_id").alias("unique_ids"),
         F.count_if(F.col("known").isNotNull() & F.col("event_id").isNotNull()).alias("known_ids"),
         F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("value"))), F.lit(0.0)).alias("expected_value"),
     )
-    before = totals(rollups)
-    after = totals(store)
-    counted = (after.select("events").scalar() - before.select("events").scalar()).cast("bigint")
-    counted_value = after.select("value").scalar() - before.select("value").scalar()
-    out = seen.select(F.lit(scenario).alias("scenario"), "published", "unique_ids", "known_ids",
-                      counted.alias("counted"), "expected_value", counted_value.alias("counted_value"))
+    published = decoded.agg(F.count(F.lit(1))).scalar()
+    before = totals(rollups).select(F.struct("events", "value")).scalar()
+    after = totals(store).select(F.struct("events", "value")).scalar()
+    out = seen.select(F.lit(scenario).alias("scenario"), published.alias("published"), "unique_ids", "known_ids",
+                      (after["events"] - before["events"]).cast("bigint").alias("counted"), "expected_value",
+                      (after["value"] - before["value"]).alias("counted_value"))
     drift = (F.col("counted") - (F.col("unique_ids") - F.col("known_ids"))).cast("bigint")
     tol = F.lit(rel_tol) * F.greatest(F.lit(1.0), F.abs("expected_value"))
     passed = (F.col("drift") == 0) & (F.abs(F.col("counted_value") - F.col("expected_value")) <= tol)

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventtally import schemas
+from eventtally.functions.time import INGEST_TIME_PATTERN, parse_time
 from eventtally.operators import ingest, messages, metrics
 from eventtally.plans.outbox import Outbox
 from eventtally.plans.store import CommitStore
@@ -70,7 +72,7 @@ def encode_messages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Accepted events as log messages, appended to a folder log; returns the messages."""
     t = tables(spark, data_dir)
     box = publish_requests(spark, t.requests, out_dir or new_work_dir(spark, "encode-messages"))
-    return box.read("messages").select("request_id", "pos", "key", "value")
+    return box.read("message").select("request_id", "pos", "key", "value")
 
 
 def ingest_to_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,8 +81,18 @@ def ingest_to_log(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Returns the accepted events; the published messages decode back to exactly these.
     """
     t = tables(spark, data_dir)
-    publish_requests(spark, t.requests, out_dir or new_work_dir(spark, "ingest-to-log"))
-    return ingested(spark, data_dir).select("request_id", "pos", "event_id", "tenant_id", "type", "value", "occurred_at")
+    box = publish_requests(spark, t.requests, out_dir or new_work_dir(spark, "ingest-to-log"))
+    return published_events(box)
+
+
+def published_events(box: Outbox) -> DataFrame:
+    """The events on the log as published, read back from their messages."""
+    m = box.read("message")
+    e = F.from_json(F.col("value").cast("string"), schemas.WIRE_EVENT)
+    return m.select("request_id", "pos", e.alias("e")).select(
+        "request_id", "pos", F.col("e.eventId").alias("event_id"), F.col("e.tenantId").alias("tenant_id"),
+        F.col("e.type").alias("type"), F.col("e.value").alias("value"),
+        parse_time(F.col("e.occurredAt"), INGEST_TIME_PATTERN).alias("occurred_at"))
 
 
 def count_ingested(spark: SparkSession, requests: DataFrame, store: CommitStore, commit_id: str):

@@ -21,8 +21,8 @@ def _counters(t) -> DataFrame:
         F.coalesce(F.sum("inserted"), F.lit(0)).cast("bigint").alias("processed"),
         F.coalesce(F.sum("duplicates"), F.lit(0)).cast("bigint").alias("duplicates"))
     failures = t.attempts.agg(F.count_if("failed").alias("failures"))
-    return accepted.select("ingested", stats.select("processed").scalar().alias("processed"),
-                           stats.select("duplicates").scalar().alias("duplicates"),
+    both = stats.select(F.struct("processed", "duplicates")).scalar()
+    return accepted.select("ingested", both["processed"].alias("processed"), both["duplicates"].alias("duplicates"),
                            failures.scalar().alias("failures"))
 
 

@@ -1,8 +1,8 @@
 """The ingest job's durable outputs: published log messages, the rejects table and the
 list of handled requests, written so that each request is handled once across reruns.
 
-Each run writes its messages and rejects under a fresh run folder, then the ids of the
-requests it handled, last. Only runs whose handled list exists are visible, and a rerun
+Each run writes its messages, rejects and handled request ids in one job under a fresh
+run folder, then a marker row, last. Only runs with a marker are visible, and a rerun
 skips every request already handled, so a crash midway leaves nothing visible and a rerun
 never publishes a request twice. Nothing is deleted.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +31,14 @@ REJECT_ROWS = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 HANDLED_ROWS = T.StructType([T.StructField("request_id", T.StringType()), T.StructField("accepted", T.IntegerType())])
-TABLES = {"messages": MESSAGE_ROWS, "rejects": REJECT_ROWS, "handled": HANDLED_ROWS}
-RUN = T.StructField("run", T.StringType())
+# One table holds a run's three kinds of rows, so the bodies are parsed once per run.
+ROWS = T.StructType([
+    T.StructField("message", MESSAGE_ROWS),
+    T.StructField("reject", REJECT_ROWS),
+    T.StructField("handled", HANDLED_ROWS),
+])
+KINDS = ("message", "reject", "handled")
+MARKER = T.StructType([T.StructField("rows", T.LongType())])
 
 
 class Outbox:
@@ -40,33 +46,50 @@ class Outbox:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _raw(self, table: str) -> DataFrame:
-        path = f"{self.root}/{table}"
-        schema = T.StructType(TABLES[table].fields + [RUN])
+    def _raw(self, folder: str, schema: T.StructType) -> DataFrame | None:
+        path = f"{self.root}/{folder}"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+            return None
+        full = T.StructType(schema.fields + [T.StructField("run", T.StringType())])
+        return self.spark.read.schema(full).option("basePath", path).parquet(path)
 
-    def _write(self, table: str, run: str, df: DataFrame) -> None:
-        cols = [f.name for f in TABLES[table].fields]
-        df.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{table}/run={run}")
+    def _committed_rows(self) -> DataFrame | None:
+        rows, runs = self._raw("rows", ROWS), self._raw("runs", MARKER)
+        if rows is None or runs is None:
+            return None
+        return rows.join(runs.select("run"), "run", "left_semi")
 
-    def handled(self) -> DataFrame:
-        return self._raw("handled")
+    def read(self, kind: str) -> DataFrame:
+        """Rows of one kind (message, reject or handled) of committed runs."""
+        schema = dict(zip(KINDS, (MESSAGE_ROWS, REJECT_ROWS, HANDLED_ROWS)))[kind]
+        rows = self._committed_rows()
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        return rows.where(F.col(kind).isNotNull()).select(f"{kind}.*")
 
-    def read(self, table: str) -> DataFrame:
-        runs = self._raw("handled").select("run").distinct()
-        return self._raw(table).join(runs, "run", "left_semi")
+    def handled(self) -> DataFrame:
+        return self.read("handled")
 
     def publish(self, requests: DataFrame, messages_of, rejects_of, decisions_of) -> str:
         """Handle the requests not handled before; return the run id.
 
         ``messages_of``, ``rejects_of`` and ``decisions_of`` turn the new requests into the
-        message rows, the reject rows and the (request_id, accepted) rows of the run.
+        message rows, the reject rows and the (request_id, accepted) rows of the run. All
+        three are written in one job, then the run's marker, which makes them visible.
         """
         run = uuid.uuid4().hex
         fresh = requests.join(self.handled().select("request_id"), "request_id", "left_anti")
-        self._write("messages", run, messages_of(fresh))
-        self._write("rejects", run, rejects_of(fresh))
-        self._write("handled", run, decisions_of(fresh))
+        parts = [(messages_of(fresh), "message", MESSAGE_ROWS), (rejects_of(fresh), "reject", REJECT_ROWS),
+                 (decisions_of(fresh), "handled", HANDLED_ROWS)]
+        tagged = None
+        for df, kind, schema in parts:
+            cols = [F.struct(*[F.col(f.name) for f in schema.fields]).alias(kind) if k == kind
+                    else F.lit(None).cast(s).alias(k) for k, s in zip(KINDS, (MESSAGE_ROWS, REJECT_ROWS, HANDLED_ROWS))]
+            one = df.select(*cols)
+            tagged = one if tagged is None else tagged.unionByName(one)
+        seen = Observation(f"run_{run}")
+        tagged.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            f"{self.root}/rows/run={run}")
+        marker = self.spark.createDataFrame([(int(seen.get.get("rows", 0)),)], MARKER)
+        marker.write.mode("errorifexists").parquet(f"{self.root}/runs/run={run}")
         return run

@@ -133,6 +133,6 @@ def test_outbox_handles_each_request_once_across_reruns(spark, work):
     box = Outbox(spark, work)
     box.publish(reqs, _messages, ingest.rejected_requests, _decisions)
     box.publish(reqs, _messages, ingest.rejected_requests, _decisions)
-    assert box.read("messages").count() == 3
-    assert box.read("rejects").count() == 1
+    assert box.read("message").count() == 3
+    assert box.read("reject").count() == 1
     assert box.handled().count() == 3

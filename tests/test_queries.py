@@ -108,11 +108,11 @@ def test_ingest_to_log_publishes_decodable_messages(spark, sf001, work):
     from pyspark.sql import functions as F
     events = ingest_jobs.ingest_to_log(spark, sf001, out_dir=work)
     from eventtally.plans.outbox import Outbox
-    msgs = Outbox(spark, work).read("messages")
+    msgs = Outbox(spark, work).read("message")
     back = decode_messages(msgs.select("key", "value", F.lit(0).alias("partition"), F.col("pos").cast("long").alias("offset"),
                                        F.current_timestamp().alias("timestamp")))
     a = sorted((r["event_id"], r["tenant_id"], r["type"], r["value"], r["occurred_at"]) for r in events.collect())
     b = sorted((r["event_id"], r["tenant_id"], r["type"], r["value"], r["occurred_at"]) for r in back.collect())
     assert a == b
     again = ingest_jobs.ingest_to_log(spark, sf001, out_dir=work)
-    assert again.count() == len(a) and Outbox(spark, work).read("messages").count() == len(a)
+    assert again.count() == len(a) and Outbox(spark, work).read("message").count() == len(a)
