@@ -133,17 +133,12 @@ class CommitStore:
     def _log_rows(self) -> DataFrame:
         return self._pinned_log if self._pinned_log is not None else self._raw("batch_log")
 
-    def _visible(self, for_rollups: bool) -> DataFrame:
-        cond = F.col("seq") > self._last("reset")
-        if for_rollups:
-            cond = cond & (F.col("seq") >= self._last("snapshot"))
+    def _visible(self, for_rollups: bool = True) -> DataFrame:
+        cond = (F.col("seq") > self._last("reset")) & (F.col("seq") >= self._last("snapshot"))
         return self._log_rows().where(cond).select("commit_id", "attempt")
 
-    def _base_visible(self, for_rollups: bool):
-        visible = self._last("reset") < 0
-        if for_rollups:
-            visible = visible & (self._last("snapshot") < 0)
-        return visible
+    def _base_visible(self, for_rollups: bool = True):
+        return (self._last("reset") < 0) & (self._last("snapshot") < 0)
 
     # -- reads --------------------------------------------------------------------------
     def ledger_rows(self) -> DataFrame:
@@ -202,12 +197,18 @@ class CommitStore:
         return BatchResult(commit_id, inserted, total - inserted)
 
     def compact(self, commit_id: str) -> BatchResult:
-        """Replace the stored rollups by one merged snapshot; later reads start from it."""
+        """Replace the stored rollups and ledger by one snapshot each; later reads start from
+        them, so the number of folders a read lists stays bounded by the commits since."""
         found = self.result(commit_id)
         if found:
             return found
         attempt = uuid.uuid4().hex
         self._write("rollups", commit_id, attempt, self.rollups())
+        ids = self.ledger_rows().select("event_id", "bucket", "type", "value")
+        if self.base_ledger is not None:
+            blank = [F.lit(None).cast(t).alias(c) for c, t in (("bucket", "timestamp"), ("type", "string"), ("value", "double"))]
+            ids = self.base_ledger.where(self._base_visible()).select("event_id", *blank).unionByName(ids)
+        self._write("ledger", commit_id, attempt, ids)
         self._log(commit_id, attempt, "snapshot", 0, 0)
         return BatchResult(commit_id, 0, 0)
 

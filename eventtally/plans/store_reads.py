@@ -171,6 +171,11 @@ def live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(tables(spark, data_dir))
 
 
+def live_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot as the one JSON text a dashboard receives."""
+    return snapshot_json(snapshot(tables(spark, data_dir)))
+
+
 def dashboard_tiles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The headline row: events, the newest minute's count, lag and status, rounded value
     and rollup rows, all from one snapshot."""

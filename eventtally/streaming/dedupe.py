@@ -24,6 +24,7 @@ from eventtally.functions.time import minute_bucket_or_fail
 from eventtally.operators.messages import decode_messages
 from eventtally.plans.views import COUNTED_CTES
 from eventtally.streaming.sinks import BatchSink
+from eventtally.streaming.sources import prefer_rocksdb_state
 
 FIRST_COPY = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -53,6 +54,7 @@ def first_copies_stream(log_stream: DataFrame, known: DataFrame | None = None) -
 def start_dedupe(spark: SparkSession, log_stream: DataFrame, checkpoint: str, sink: BatchSink,
                  known: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
     """Emit each id's first copy into ``sink`` table ``first_copies`` (replace by id)."""
+    prefer_rocksdb_state(spark)
     def each(batch: DataFrame, batch_id: int) -> None:
         sink.write(batch_id, {"first_copies": batch})
 
@@ -70,6 +72,7 @@ def window_counts_stream(first_copy_stream: DataFrame) -> DataFrame:
 def start_window_counts(spark: SparkSession, first_copies_path: str, checkpoint: str, sink: BatchSink,
                         available_now: bool = True) -> StreamingQuery:
     """Fold the emitted first copies into minute windows; changed windows go to ``windows``."""
+    prefer_rocksdb_state(spark)
     source = (spark.readStream.schema(FIRST_COPY).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", 64).parquet(first_copies_path))
 

@@ -17,6 +17,7 @@ from eventtally.operators import ingest
 from eventtally.operators.messages import encode_messages
 from eventtally.plans.outbox import REJECT_ROWS
 from eventtally.streaming.sinks import BatchSink
+from eventtally.streaming.sources import prefer_rocksdb_state
 
 EVENT_ROWS = T.StructType([
     T.StructField("request_id", T.StringType()),
@@ -31,6 +32,7 @@ EVENT_ROWS = T.StructType([
 
 def start(spark: SparkSession, request_stream: DataFrame, checkpoint: str, sink: BatchSink,
           available_now: bool = True) -> StreamingQuery:
+    prefer_rocksdb_state(spark)
     once = request_stream.dropDuplicates(["request_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:

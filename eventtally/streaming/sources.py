@@ -35,3 +35,18 @@ def request_files(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
 
 def with_columns_of(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless a provider is configured.
+
+    Ids are remembered forever, so state outgrows executor memory; RocksDB keeps it on
+    local disk with checkpointed snapshots. A checkpoint records its provider, so a
+    restarted query keeps the one it started with.
+    """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)

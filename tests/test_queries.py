@@ -116,3 +116,12 @@ def test_ingest_to_log_publishes_decodable_messages(spark, sf001, work):
     assert a == b
     again = ingest_jobs.ingest_to_log(spark, sf001, out_dir=work)
     assert again.count() == len(a) and Outbox(spark, work).read("message").count() == len(a)
+
+
+def test_snapshot_json_is_the_snapshot(spark, sf001):
+    import json
+    text = store_reads.live_snapshot_json(spark, sf001).first()["json"]
+    doc = json.loads(text)
+    snap = store_reads.live_snapshot(spark, sf001).first()
+    assert set(doc) == {"totals", "lag", "top", "buckets"}
+    assert doc["totals"]["events"] == snap["totals"]["events"] and len(doc["buckets"]) == len(snap["buckets"])
