@@ -1,5 +1,8 @@
 """The fault scenarios: 5,000 events must count as 5,000 worth 19,995 whatever the
-deliveries and failures, and a store without the ledger must show drift."""
+deliveries and failures, and a store without the ledger must show drift.
+
+Events are published 200 at a time; the consumer applies the log in batches of up to 500,
+so a batch can hold copies published apart."""
 
 import datetime as dt
 
@@ -14,7 +17,7 @@ from eventtally.plans.store import CommitStore
 
 TYPES = ["page_view", "add_to_cart", "checkout", "search", "signup"]
 N = 5000
-BATCH = 200
+BATCH = 500
 
 
 def published(spark, order):
