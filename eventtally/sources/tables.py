@@ -76,14 +76,6 @@ class Tables:
         return read_rollups(self.spark, self.path("rollups"))
 
 
-def empty_rollups(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.ROLLUPS)
-
-
-def empty_ledger(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.LEDGER)
-
-
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id: rows sharing an id are copies of one submission."""
     return requests.groupBy("request_id").agg(

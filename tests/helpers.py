@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import types as T
-
 from eventtally import schemas
 
 UTC = dt.timezone.utc
@@ -40,5 +38,3 @@ def requests_df(spark, bodies, received=BASE):
     rows = [(f"r{i}", b, received + dt.timedelta(seconds=i), 0.001 * (i + 1)) for i, b in enumerate(bodies)]
     return spark.createDataFrame(rows, schemas.REQUESTS)
 
-
-EMPTY_ROLLUPS = T.StructType(schemas.ROLLUPS.fields)

@@ -125,3 +125,11 @@ def test_snapshot_json_is_the_snapshot(spark, sf001):
     snap = store_reads.live_snapshot(spark, sf001).first()
     assert set(doc) == {"totals", "lag", "top", "buckets"}
     assert doc["totals"]["events"] == snap["totals"]["events"] and len(doc["buckets"]) == len(snap["buckets"])
+
+
+def test_late_revisions_match_reference_sql(spark, sf001, con):
+    from eventtally.operators.reports import late_revisions
+    from eventtally.plans.views import counted, store, tables
+    from eventtally.streaming.aggregate import LATE_REVISIONS_SQL
+    t = tables(spark, sf001)
+    oracle.assert_matches(late_revisions(counted(t), store(t)), con, LATE_REVISIONS_SQL)
