@@ -128,13 +128,41 @@ def accept_requests(requests: DataFrame) -> DataFrame:
     return d.select("request_id", F.when(F.col("ok"), F.lit(202)).otherwise(F.lit(400)).alias("status"), "accepted")
 
 
-def rejected_requests(requests: DataFrame) -> DataFrame:
-    """The rejects table: refused requests with code ``invalid_event`` and their problems."""
-    d = with_decision(requests).where(~F.col("ok"))
+def _reject_fields() -> list[Column]:
     detail = F.when(F.col("_problem").isNull(), F.col("_detail")).otherwise(
         F.concat(F.array(F.col("_problem")), F.col("_detail")))
-    return d.select("request_id", F.lit("invalid_event").alias("error"), F.size(detail).cast("int").alias("issue_count"),
-                    detail.alias("detail"), "received_at")
+    return [F.col("request_id"), F.lit("invalid_event").alias("error"), F.size(detail).cast("int").alias("issue_count"),
+            detail.alias("detail"), F.col("received_at")]
+
+
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """The rejects table: refused requests with code ``invalid_event`` and their problems."""
+    return with_decision(requests).where(~F.col("ok")).select(*_reject_fields())
+
+
+def outbox_rows(requests: DataFrame, encode) -> DataFrame:
+    """Everything one ingest run writes, from one parse of each body.
+
+    Per request, slot 0 of an exploded array carries the handled row (and the reject row
+    when refused); for an accepted request the next slots are its elements, each turned
+    into a log message by ``encode``. The element array is exploded, not copied per row.
+    """
+    d = with_decision(requests)
+    marker = F.array(F.lit(None).cast("variant"))
+    slots = F.when(F.col("ok"), F.concat(marker, F.col("_items"))).otherwise(marker)
+    x = d.select("request_id", "received_at", "ok", "accepted", "_problem", "_detail",
+                 F.posexplode(slots).alias("slot", "e"))
+    first = F.col("slot") == 0
+    pos = (F.col("slot") - 1).cast("int")
+    fields = normalized_fields(F.col("e"), F.col("received_at"))
+    supplied = fields[0]
+    event_id = F.coalesce(supplied, generated_id("request_id", pos))
+    event = F.struct(event_id.alias("event_id"), *fields[1:])
+    return x.select(
+        F.when(~first, encode(F.col("request_id"), pos, event)).alias("message"),
+        F.when(first & ~F.col("ok"), F.struct(*_reject_fields())).alias("reject"),
+        F.when(first, F.struct("request_id", "accepted")).alias("handled"),
+    )
 
 
 def accepted_elements(requests: DataFrame) -> DataFrame:
@@ -144,19 +172,21 @@ def accepted_elements(requests: DataFrame) -> DataFrame:
         "request_id", F.col("pos").cast("int").alias("pos"), "e", "received_at")
 
 
-def normalize_events(elements: DataFrame) -> DataFrame:
-    """The five event fields with defaults: tenant ``demo``, value 1, time of the request."""
-    e = F.col("e")
-    return elements.select(
-        "request_id", "pos",
+def normalized_fields(e: Column, received_at: Column) -> list[Column]:
+    """supplied_id, tenant_id, type, value and occurred_at of one accepted element."""
+    return [
         F.try_variant_get(e, "$.eventId", "string").alias("supplied_id"),
         F.coalesce(F.try_variant_get(e, "$.tenantId", "string"), F.lit(DEFAULT_TENANT)).alias("tenant_id"),
         F.try_variant_get(e, "$.type", "string").alias("type"),
         F.coalesce(F.try_variant_get(e, "$.value", "double"), F.lit(DEFAULT_VALUE)).alias("value"),
         F.coalesce(parse_time(F.try_variant_get(e, "$.occurredAt", "string"), INGEST_TIME_PATTERN),
-                   F.col("received_at")).alias("occurred_at"),
-        "received_at",
-    )
+                   received_at).alias("occurred_at"),
+    ]
+
+
+def normalize_events(elements: DataFrame) -> DataFrame:
+    """The five event fields with defaults: tenant ``demo``, value 1, time of the request."""
+    return elements.select("request_id", "pos", *normalized_fields(F.col("e"), F.col("received_at")), "received_at")
 
 
 def generated_id(request_id, pos) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventtally import schemas
@@ -33,18 +33,30 @@ def decode_messages(log: DataFrame) -> DataFrame:
             ))
 
 
-def encode_messages(events: DataFrame, keep=("request_id", "pos")) -> DataFrame:
-    """Key = UTF-8 event id; value = UTF-8 camelCase JSON of the five event fields.
+def message_value(event: Column) -> Column:
+    """UTF-8 camelCase JSON of an event struct (event_id, tenant_id, type, value, occurred_at).
 
     Doubles are written by Spark's JSON writer, which round-trips them exactly; times are
     written in UTC with microseconds, the precision of a Spark timestamp.
     """
     payload = F.to_json(F.struct(
-        F.col("event_id").alias("eventId"),
-        F.col("tenant_id").alias("tenantId"),
-        F.col("type").alias("type"),
-        F.col("value").alias("value"),
-        F.date_format("occurred_at", WIRE_TIME_FORMAT).alias("occurredAt"),
+        event["event_id"].alias("eventId"),
+        event["tenant_id"].alias("tenantId"),
+        event["type"].alias("type"),
+        event["value"].alias("value"),
+        F.date_format(event["occurred_at"], WIRE_TIME_FORMAT).alias("occurredAt"),
     ), {"ignoreNullFields": "false"})
+    return F.encode(payload, "UTF-8")
+
+
+def message(request_id: Column, pos: Column, event: Column) -> Column:
+    """One log message row: request_id, pos, key (UTF-8 event id) and value."""
+    return F.struct(request_id.alias("request_id"), pos.alias("pos"),
+                    F.encode(event["event_id"], "UTF-8").alias("key"), message_value(event).alias("value"))
+
+
+def encode_messages(events: DataFrame, keep=("request_id", "pos")) -> DataFrame:
+    """Key = UTF-8 event id; value = UTF-8 camelCase JSON of the five event fields."""
+    event = F.struct("event_id", "tenant_id", "type", "value", "occurred_at")
     cols = [c for c in keep if c in events.columns]
-    return events.select(*cols, F.encode("event_id", "UTF-8").alias("key"), F.encode(payload, "UTF-8").alias("value"))
+    return events.select(*cols, F.encode("event_id", "UTF-8").alias("key"), message_value(event).alias("value"))

@@ -53,18 +53,15 @@ def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_events(_requests(spark, data_dir))
 
 
-def _messages(fresh: DataFrame) -> DataFrame:
-    return messages.encode_messages(ingest.ingest_events(fresh))
-
-
-def _decisions(fresh: DataFrame) -> DataFrame:
-    return ingest.accept_requests(fresh).select("request_id", "accepted")
+def run_rows(fresh: DataFrame) -> DataFrame:
+    """The outbox rows of one run: messages, rejects and handled requests."""
+    return ingest.outbox_rows(fresh, messages.message)
 
 
 def publish_requests(spark: SparkSession, requests: DataFrame, root: str) -> Outbox:
     """Validate and publish every request not handled before under ``root``."""
     box = Outbox(spark, root)
-    box.publish(distinct_requests(requests), _messages, ingest.rejected_requests, _decisions)
+    box.publish(distinct_requests(requests), run_rows)
     return box
 
 

@@ -70,26 +70,18 @@ class Outbox:
     def handled(self) -> DataFrame:
         return self.read("handled")
 
-    def publish(self, requests: DataFrame, messages_of, rejects_of, decisions_of) -> str:
+    def publish(self, requests: DataFrame, rows_of) -> str:
         """Handle the requests not handled before; return the run id.
 
-        ``messages_of``, ``rejects_of`` and ``decisions_of`` turn the new requests into the
-        message rows, the reject rows and the (request_id, accepted) rows of the run. All
-        three are written in one job, then the run's marker, which makes them visible.
+        ``rows_of`` turns the new requests into outbox rows: structs ``message``, ``reject``
+        and ``handled``, any of them null. They are written in one job, then the run's
+        marker, which makes them visible.
         """
         run = uuid.uuid4().hex
         fresh = requests.join(self.handled().select("request_id"), "request_id", "left_anti")
-        parts = [(messages_of(fresh), "message", MESSAGE_ROWS), (rejects_of(fresh), "reject", REJECT_ROWS),
-                 (decisions_of(fresh), "handled", HANDLED_ROWS)]
-        tagged = None
-        for df, kind, schema in parts:
-            cols = [F.struct(*[F.col(f.name) for f in schema.fields]).alias(kind) if k == kind
-                    else F.lit(None).cast(s).alias(k) for k, s in zip(KINDS, (MESSAGE_ROWS, REJECT_ROWS, HANDLED_ROWS))]
-            one = df.select(*cols)
-            tagged = one if tagged is None else tagged.unionByName(one)
         seen = Observation(f"run_{run}")
-        tagged.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-            f"{self.root}/rows/run={run}")
+        rows_of(fresh).select(*KINDS).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(
+            "errorifexists").parquet(f"{self.root}/rows/run={run}")
         marker = self.spark.createDataFrame([(int(seen.get.get("rows", 0)),)], MARKER)
         marker.write.mode("errorifexists").parquet(f"{self.root}/runs/run={run}")
         return run

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventtally.operators import ingest
 from eventtally.operators.messages import decode_messages, encode_messages
 from eventtally.plans.outbox import Outbox
-from eventtally.plans.ingest_jobs import _decisions, _messages
+from eventtally.plans.ingest_jobs import run_rows
 from helpers import BASE, requests_df
 
 
@@ -131,8 +131,8 @@ def test_encode_then_decode_is_the_identity(spark):
 def test_outbox_handles_each_request_once_across_reruns(spark, work):
     reqs = requests_df(spark, [obj(type="a"), obj(type=""), json.dumps([{"type": "b"}, {"type": "c"}])])
     box = Outbox(spark, work)
-    box.publish(reqs, _messages, ingest.rejected_requests, _decisions)
-    box.publish(reqs, _messages, ingest.rejected_requests, _decisions)
+    box.publish(reqs, run_rows)
+    box.publish(reqs, run_rows)
     assert box.read("message").count() == 3
     assert box.read("reject").count() == 1
     assert box.handled().count() == 3

@@ -106,7 +106,8 @@ def test_snapshot_parts_agree_with_the_reads(spark, sf001):
 def test_ingest_to_log_publishes_decodable_messages(spark, sf001, work):
     from eventtally.operators.messages import decode_messages
     from pyspark.sql import functions as F
-    events = ingest_jobs.ingest_to_log(spark, sf001, out_dir=work)
+    events = ingest_jobs.ingested(spark, sf001)
+    published = ingest_jobs.ingest_to_log(spark, sf001, out_dir=work)
     from eventtally.plans.outbox import Outbox
     msgs = Outbox(spark, work).read("message")
     back = decode_messages(msgs.select("key", "value", F.lit(0).alias("partition"), F.col("pos").cast("long").alias("offset"),
@@ -114,6 +115,10 @@ def test_ingest_to_log_publishes_decodable_messages(spark, sf001, work):
     a = sorted((r["event_id"], r["tenant_id"], r["type"], r["value"], r["occurred_at"]) for r in events.collect())
     b = sorted((r["event_id"], r["tenant_id"], r["type"], r["value"], r["occurred_at"]) for r in back.collect())
     assert a == b
+    c = sorted((r["request_id"], r["pos"], r["event_id"], r["tenant_id"], r["type"], r["value"], r["occurred_at"])
+               for r in published.collect())
+    assert c == sorted((r["request_id"], r["pos"], r["event_id"], r["tenant_id"], r["type"], r["value"], r["occurred_at"])
+                       for r in events.collect())
     again = ingest_jobs.ingest_to_log(spark, sf001, out_dir=work)
     assert again.count() == len(a) and Outbox(spark, work).read("message").count() == len(a)
 

@@ -153,3 +153,20 @@ def test_pinned_view_ignores_later_commits(spark, work):
 def test_commit_ids_are_checked(spark, work):
     with pytest.raises(ValueError):
         CommitStore(spark, work).apply("../x", events_of(spark, [event("a")]))
+
+
+def test_backfill_commit_is_repeatable(spark, work):
+    import json
+    from eventtally.plans.ingest_jobs import count_ingested
+    from helpers import requests_df
+    # made-up request bodies: an id sent twice with different values, and id-less events
+    bodies = [json.dumps([{"type": "a", "eventId": "k1", "value": 2}, {"type": "a"}]),
+              json.dumps({"type": "b", "eventId": "k1", "value": 50}), json.dumps({"type": ""})]
+    reqs = requests_df(spark, bodies)
+    s = CommitStore(spark, work)
+    first = count_ingested(spark, reqs, s, "backfill-1")
+    assert (first.inserted, first.duplicates) == (2, 1)
+    rows = sorted(s.rollups().collect())
+    again = count_ingested(spark, reqs, s, "backfill-1")
+    assert again.replayed and sorted(s.rollups().collect()) == rows
+    assert totals(s.rollups()).first()["value"] == 3.0
