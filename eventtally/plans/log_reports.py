@@ -4,7 +4,6 @@ lateness, deduplication drift, the exactness audit and one-pass sketches."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventtally.functions.time import bucket_text, minute_of, parse_time
 from eventtally.operators import approx, reports

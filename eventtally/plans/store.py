@@ -133,35 +133,35 @@ class CommitStore:
     def _log_rows(self) -> DataFrame:
         return self._pinned_log if self._pinned_log is not None else self._raw("batch_log")
 
-    def _visible(self, for_rollups: bool = True) -> DataFrame:
+    def _visible(self) -> DataFrame:
         cond = (F.col("seq") > self._last("reset")) & (F.col("seq") >= self._last("snapshot"))
         return self._log_rows().where(cond).select("commit_id", "attempt")
 
-    def _base_visible(self, for_rollups: bool = True):
+    def _base_visible(self):
         return (self._last("reset") < 0) & (self._last("snapshot") < 0)
 
     # -- reads --------------------------------------------------------------------------
     def ledger_rows(self) -> DataFrame:
-        return self._raw("ledger").join(self._visible(False), ["commit_id", "attempt"], "left_semi")
+        return self._raw("ledger").join(self._visible(), ["commit_id", "attempt"], "left_semi")
 
     def ledger(self) -> DataFrame:
         """Ids counted so far: the base ledger plus the ids of visible commits."""
         ids = self.ledger_rows().select("event_id")
         if self.base_ledger is not None:
-            ids = self.base_ledger.select("event_id").where(self._base_visible(False)).unionByName(ids)
+            ids = self.base_ledger.select("event_id").where(self._base_visible()).unionByName(ids)
         return ids
 
     def rollups(self) -> DataFrame:
         """The store: visible rollup rows merged per (bucket, type)."""
-        parts = self._raw("rollups").join(self._visible(True), ["commit_id", "attempt"], "left_semi")
+        parts = self._raw("rollups").join(self._visible(), ["commit_id", "attempt"], "left_semi")
         if self.base_rollups is not None:
             cols = ["bucket", "type", "count", "total"]
-            parts = self.base_rollups.where(self._base_visible(True)).select(*cols).unionByName(parts.select(*cols))
+            parts = self.base_rollups.where(self._base_visible()).select(*cols).unionByName(parts.select(*cols))
         return merge_rollups(parts)
 
     def results(self) -> DataFrame:
         """Batch results of visible commits that applied events."""
-        return (self._log_rows().join(self._visible(False), ["commit_id", "attempt"], "left_semi")
+        return (self._log_rows().join(self._visible(), ["commit_id", "attempt"], "left_semi")
                 .where(F.col("kind") == "apply").select("commit_id", "seq", "inserted", "duplicates"))
 
     # -- writes -------------------------------------------------------------------------

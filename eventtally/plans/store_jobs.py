@@ -4,11 +4,9 @@ merge and compact rollups, reset, backfill, check consistency and export."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventtally.operators import reports
 from eventtally.operators.dedupe import claim_new_events as claim
-from eventtally.operators.rollups import merge_rollups as merge
 from eventtally.plans import ingest_jobs
 from eventtally.plans.store import CommitStore
 from eventtally.plans.store_reads import export_rows

@@ -139,6 +139,17 @@ def test_compaction_keeps_the_store(spark, work):
     assert len(before) == 1
     rows = s.rollups().where(F.col("type") == "page_view").collect()
     assert rows[0]["count"] == 3
+    again = s.apply("b3", events_of(spark, [event("a", value=1.0)], start_offset=3))
+    assert again.inserted == 0 and s.ledger().count() == 3
+
+
+def test_compaction_keeps_base_ids_known(spark, work):
+    ledger = spark.createDataFrame([("old",)], "event_id string")
+    s = CommitStore(spark, work, base_ledger=ledger)
+    s.apply("b1", events_of(spark, [event("new")]))
+    s.compact("c1")
+    assert sorted(r["event_id"] for r in s.ledger().collect()) == ["new", "old"]
+    assert s.apply("b2", events_of(spark, [event("old"), event("new")], start_offset=1)).inserted == 0
 
 
 def test_pinned_view_ignores_later_commits(spark, work):
