@@ -1,10 +1,11 @@
 """The log applied to the commit store as a stream (the table route).
 
 Each micro-batch is decoded and applied with ``CommitStore.apply`` under the commit id
-``<checkpoint tag>-<batch id>``. Spark acknowledges the batch (commits its offsets) only
-after the callback returns, so a crash before the store's batch-log row means a replay
-that applies it for the first time, and a crash after it means a replay that is skipped.
-A new checkpoint gets a new tag, so it never collides with an old one's commits. Optional
+``<query id>-<batch id>``. Spark acknowledges the batch (commits its offsets) only after
+the callback returns, so a crash before the store's batch-log row means a replay that
+applies it for the first time, and a crash after it means a replay that is skipped. The
+query id is kept in the checkpoint: a restart keeps it, and a new checkpoint - even at a
+reused path - gets a new one, so its batch 0 never collides with an old query's commits. Optional
 refreshers run after every commit and rewrite derived tables: totals, the top types, the
 snapshot record and late-revised minutes.
 """
@@ -36,10 +37,20 @@ LATE_ROWS = T.StructType([
 Refresher = Callable[[CommitStore, str, int, DataFrame], None]
 
 
+QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
+
 def checkpoint_tag(checkpoint: str) -> str:
     return "s" + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
 
+def commit_tag(batch: DataFrame, checkpoint: str) -> str:
+    """The running query's id, set by Spark on the thread that runs ``foreachBatch``; the
+    checkpoint path's hash only when a runtime does not expose it."""
+    qid = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+    return f"q{qid}" if qid else checkpoint_tag(checkpoint)
+
+
 def apply_micro_batch(store: CommitStore, tag: str, batch: DataFrame, batch_id: int):
     events = decode_messages(batch).select("event_id", "timestamp", "partition", "offset", "type", "value",
                                            "occurred_text")
@@ -50,10 +61,8 @@ def start(spark: SparkSession, log_stream: DataFrame, store: CommitStore, checkp
           refreshers: tuple[Refresher, ...] = (), available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
     """Start applying the log stream to ``store``; restart with the same checkpoint to resume."""
-    tag = checkpoint_tag(checkpoint)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        result = apply_micro_batch(store, tag, batch, batch_id)
+        result = apply_micro_batch(store, commit_tag(batch, checkpoint), batch, batch_id)
         for refresh in refreshers:
             refresh(store, result.commit_id, batch_id, batch)
 

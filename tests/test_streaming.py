@@ -85,3 +85,16 @@ def test_state_route_dedupe_and_windows(spark, work):
     wins = sorted(dedupe.read_windows(windows).collect())
     assert wins == sorted(minute_rollups(first_copies(dec.select(
         "event_id", "timestamp", "partition", "offset", "type", "value", "occurred_text"))).collect())
+
+
+def test_each_query_commits_under_its_own_ids(spark, work):
+    segs, log = segments(spark)
+    stage(segs[0], f"{work}/log", 0)
+    store = CommitStore(spark, f"{work}/store")
+    aggregate.start(spark, sources.log_files(spark, f"{work}/log"), store, f"{work}/ck-a").awaitTermination()
+    first = store.results().collect()
+    assert len(first) == 1 and first[0]["commit_id"].startswith("q")
+    other = CommitStore(spark, f"{work}/store-b")
+    stage(segs[1], f"{work}/log-b", 1)
+    aggregate.start(spark, sources.log_files(spark, f"{work}/log-b"), other, f"{work}/ck-b").awaitTermination()
+    assert other.results().first()["commit_id"] != first[0]["commit_id"]
