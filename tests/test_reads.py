@@ -102,3 +102,14 @@ def test_recent_minutes_newest_first(spark):
     s = store(spark, [(at(10, m), "a", m, 1.0) for m in range(20)])
     rows = series.recent_minutes(series.events_per_minute(s)).collect()
     assert [r["rank"] for r in rows] == list(range(1, 13)) and rows[0]["bucket"] == at(10, 18)
+
+
+def test_timeseries_takes_fractional_minutes(spark):
+    s = store(spark, [(at(10, 19), "a", 1, 1.0), (at(10, 20), "a", 1, 1.0)])
+    assert [r["bucket"] for r in reads.timeseries(s, F.lit(at(10, 20, 30)), 0.5).collect()] == [at(10, 20)]
+    assert [r["bucket"] for r in reads.timeseries(s, F.lit(at(10, 20, 30)), 1.5).collect()] == [at(10, 19), at(10, 20)]
+
+
+def test_top_zero_is_empty(spark):
+    s = store(spark, [(at(10, 15), "a", 1, 1.0)])
+    assert reads.top_types(s, 0).count() == 0
