@@ -118,9 +118,13 @@ class CommitStore:
         """The recorded result of a logged commit, or None."""
         return self._state(commit_id)[0]
 
-    def _last(self, kind: str):
+    def _marks(self):
+        """The last reset and snapshot sequence numbers (-1 if none), as one scalar subquery
+        that every visibility test of a read shares."""
         log = self._log_rows()
-        return log.agg(F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("seq"))), F.lit(-1))).scalar()
+        last = [F.coalesce(F.max(F.when(F.col("kind") == k, F.col("seq"))), F.lit(-1)).alias(k)
+                for k in ("reset", "snapshot")]
+        return log.agg(F.struct(*last).alias("m")).scalar()
 
     def pinned(self) -> "CommitStore":
         """A read view fixed at the commits logged now: every read through it sees the same
@@ -134,11 +138,13 @@ class CommitStore:
         return self._pinned_log if self._pinned_log is not None else self._raw("batch_log")
 
     def _visible(self) -> DataFrame:
-        cond = (F.col("seq") > self._last("reset")) & (F.col("seq") >= self._last("snapshot"))
+        m = self._marks()
+        cond = (F.col("seq") > m["reset"]) & (F.col("seq") >= m["snapshot"])
         return self._log_rows().where(cond).select("commit_id", "attempt")
 
     def _base_visible(self):
-        return (self._last("reset") < 0) & (self._last("snapshot") < 0)
+        m = self._marks()
+        return (m["reset"] < 0) & (m["snapshot"] < 0)
 
     # -- reads --------------------------------------------------------------------------
     def ledger_rows(self) -> DataFrame:
