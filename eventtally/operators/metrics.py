@@ -38,7 +38,7 @@ def duration_histograms(requests: DataFrame, attempts: DataFrame) -> DataFrame:
 def histogram_samples(h: DataFrame, metric: str) -> DataFrame:
     """Exposition samples of one histogram: NAME_bucket per bound, NAME_sum and NAME_count."""
     buckets = h.select(F.lit(f"{metric}_bucket").alias("metric"), "le", F.col("cumulative").cast("double").alias("value"))
-    one = h.limit(1)
+    one = h.agg(F.max("seconds_sum").alias("seconds_sum"), F.max("observations").alias("observations"))
     tail = one.select(F.explode(F.array(
         F.struct(F.lit(f"{metric}_sum").alias("metric"), F.col("seconds_sum").alias("value")),
         F.struct(F.lit(f"{metric}_count").alias("metric"), F.col("observations").cast("double").alias("value")),
