@@ -42,28 +42,49 @@ def redelivery_report(log: DataFrame, decoded: DataFrame, ledger: DataFrame) ->
                       F.coalesce("new_ids", F.lit(0)).cast("bigint").alias("new_ids"))
 
 
-def conflicting_copies(decoded: DataFrame) -> DataFrame:
+HOT_MIN_COPIES = 100_000
+HOT_SHARE = 10_000
+SALTS = 32
+
+
+def conflicting_copies(decoded: DataFrame, hot_min: int = HOT_MIN_COPIES) -> DataFrame:
     """Ids whose copies disagree with the first copy, with the wire names of the fields.
 
-    All copies are joined to their id's first copy on event_id; both sides are partitioned
-    by the id, and a hot id is one key of a skew-splittable join, not a collected group.
+    All copies are joined to their id's first copy. A hot id, one with more than
+    max(``hot_min``, total / 10,000) copies, has its copies spread over 32 salts and its first
+    copy repeated once per salt, so no task receives all of one id's copies. There are at
+    most 10,000 hot ids by construction, so their list is broadcast with a proven bound.
+    Counts are summed per (id, salt) first and then per id.
     """
     cols = ["event_id", "timestamp", "partition", "offset"] + [c for c, _ in WIRE_FIELDS]
-    first = first_copies(decoded.select(*cols))
-    f = first.select("event_id", *[F.col(c).alias(f"first_{c}") for c, _ in WIRE_FIELDS])
-    joined = decoded.select(*cols).join(f, "event_id")
-    diffs = [(~F.col(c).eqNullSafe(F.col(f"first_{c}"))).alias(f"d_{c}") for c, _ in WIRE_FIELDS]
-    flagged = joined.select("event_id", *diffs)
+    copies = decoded.select(*cols)
+    first = first_copies(copies, count_as="copies")
+    total = copies.agg(F.count(F.lit(1))).scalar()
+    hot = (first.where(F.col("copies") > F.greatest(F.lit(hot_min), total / F.lit(HOT_SHARE)))
+           .select("event_id", F.lit(True).alias("hot")))
+    salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    f = (first.join(F.broadcast(hot), "event_id", "left")
+         .select("event_id", F.explode(salts).alias("salt"), *[F.col(c).alias(f"first_{c}") for c, _ in WIRE_FIELDS]))
+    salted = (copies.join(F.broadcast(hot), "event_id", "left")
+              .withColumn("salt", F.when(F.col("hot"), F.pmod(F.col("offset"), F.lit(SALTS))).otherwise(F.lit(0))))
+    joined = salted.join(f, ["event_id", "salt"])
+    diffs = {c: ~F.col(c).eqNullSafe(F.col(f"first_{c}")) for c, _ in WIRE_FIELDS}
     any_diff = F.lit(False)
-    for c, _ in WIRE_FIELDS:
-        any_diff = any_diff | F.col(f"d_{c}")
-    agg = flagged.groupBy("event_id").agg(
+    for d in diffs.values():
+        any_diff = any_diff | d
+    per_salt = joined.groupBy("event_id", "salt").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(any_diff).alias("conflicts"),
-        *[F.max(F.col(f"d_{c}")).alias(f"any_{c}") for c, _ in WIRE_FIELDS],
+        *[F.max(d).alias(f"any_{c}") for c, d in diffs.items()],
+    )
+    agg = per_salt.groupBy("event_id").agg(
+        F.sum("copies").alias("copies"), F.sum("conflicts").alias("conflicts"),
+        *[F.max(f"any_{c}").alias(f"any_{c}") for c, _ in WIRE_FIELDS],
     )
     names = F.array_sort(F.array_compact(F.array(*[F.when(F.col(f"any_{c}"), F.lit(n)) for c, n in WIRE_FIELDS])))
-    return agg.where(F.col("conflicts") > 0).select("event_id", "copies", "conflicts", names.alias("fields"))
+    return agg.where(F.col("conflicts") > 0).select(
+        "event_id", F.col("copies").cast("bigint").alias("copies"), F.col("conflicts").cast("bigint").alias("conflicts"),
+        names.alias("fields"))
 
 
 LATENESS_BANDS = (("future", None, 0.0), ("0-1m", 0.0, 60.0), ("1-10m", 60.0, 600.0),
