@@ -15,8 +15,6 @@ HOUR_US = 3_600_000_000
 LOG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 # Date-time form accepted at ingest: as above, but only the UTC designator Z.
 INGEST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
-# ISO text of a minute bucket, as the rollups table stores it.
-BUCKET_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:00.000'Z'"
 
 
 def _col(c) -> Column:
@@ -48,9 +46,22 @@ def hour_of(ts) -> Column:
     return floor_to(ts, HOUR_US)
 
 
+DAY_US = 86_400_000_000
+
+
 def bucket_text(bucket) -> Column:
-    """ISO text of a minute, so that text order equals time order (session zone must be UTC)."""
-    return F.date_format(_col(bucket), BUCKET_TEXT_FORMAT)
+    """ISO text ``yyyy-MM-ddTHH:mm:00.000Z`` of a timestamp's UTC minute, so that text order
+    equals time order. It is built from epoch arithmetic (days since 1970 and the minute of
+    the day), so it is UTC whatever the session zone."""
+    us = F.unix_micros(_col(bucket))
+    days = F.floor(us / F.lit(DAY_US)).cast("int")
+    of_day = F.pmod(us, F.lit(DAY_US))
+    hour = F.floor(of_day / F.lit(HOUR_US)).cast("int")
+    minute = F.floor(F.pmod(of_day, F.lit(HOUR_US)) / F.lit(MINUTE_US)).cast("int")
+    date = F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM-dd")
+    text = F.concat(date, F.lit("T"), F.lpad(hour.cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad(minute.cast("string"), 2, "0"), F.lit(":00.000Z"))
+    return F.when(us.isNotNull(), text)
 
 
 def bucket_from_text(text) -> Column:

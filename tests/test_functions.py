@@ -57,3 +57,15 @@ def test_lag_status(spark, lag, word):
 @pytest.mark.parametrize("x,want", [(-2.5, -2), (2.5, 3), (-2.6, -3), (0.49, 0)])
 def test_round_half_up(spark, x, want):
     assert one(spark, round_half_up("x"), x, "x double") == want
+
+
+def test_bucket_text_is_utc_whatever_the_session_zone(spark):
+    ts = dt.datetime(2026, 9, 20, 23, 59, 59, tzinfo=dt.timezone.utc)
+    old = dt.datetime(1969, 12, 31, 23, 5, tzinfo=dt.timezone.utc)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(ts,), (old,), (None,)], "t timestamp")
+        got = [r[0] for r in df.select(bucket_text("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2026-09-20T23:59:00.000Z", "1969-12-31T23:05:00.000Z", None]
