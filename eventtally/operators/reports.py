@@ -50,17 +50,17 @@ SALTS = 32
 def conflicting_copies(decoded: DataFrame, hot_min: int = HOT_MIN_COPIES) -> DataFrame:
     """Ids whose copies disagree with the first copy, with the wire names of the fields.
 
-    All copies are joined to their id's first copy. A hot id, one with more than
-    max(``hot_min``, total / 10,000) copies, has its copies spread over 32 salts and its first
-    copy repeated once per salt, so no task receives all of one id's copies. There are at
-    most 10,000 hot ids by construction, so their list is broadcast with a proven bound.
-    Counts are summed per (id, salt) first and then per id.
+    All copies are joined to their id's first copy. A hot id - one of the 10,000 ids with
+    the most copies, if it has more than ``hot_min`` - has its copies spread over 32 salts
+    and its first copy repeated once per salt, so no task receives all of one id's copies.
+    The hot list has at most 10,000 rows, so it is broadcast with a proven bound, and any id
+    left out of it holds at most 1/10,001 of all copies. Counts are summed per (id, salt)
+    first and then per id.
     """
     cols = ["event_id", "timestamp", "partition", "offset"] + [c for c, _ in WIRE_FIELDS]
     copies = decoded.select(*cols)
     first = first_copies(copies, count_as="copies")
-    total = copies.agg(F.count(F.lit(1))).scalar()
-    hot = (first.where(F.col("copies") > F.greatest(F.lit(hot_min), total / F.lit(HOT_SHARE)))
+    hot = (first.where(F.col("copies") > F.lit(hot_min)).orderBy(F.desc("copies")).limit(HOT_SHARE)
            .select("event_id", F.lit(True).alias("hot")))
     salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
     f = (first.join(F.broadcast(hot), "event_id", "left")
