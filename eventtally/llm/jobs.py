@@ -6,11 +6,17 @@ digests instead of texts.
 
 from __future__ import annotations
 
+import hashlib
+import os
+from datetime import datetime
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import host_rules, sharding
+from eventtally.llm import bpe, extraction, host_rules, language, sharding, warc
 from eventtally.llm.tables import table
+from eventtally.session import new_work_dir
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +33,41 @@ def judge_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps or drops every document by its own counts and by its source's failure rate."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return host_rules.judge_documents(docs).select("doc_id", *host_rules.COUNTS, "base_failed", "kept", "host_rate")
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicts the language of every document; one id in three, by hash, is held out from training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    docs = table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = language.train(docs.where(~F.col("held_out")).select("doc_id", "text", "lang"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model)
+
+
+def rank_file() -> str:
+    """The byte-level BPE ranks in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodes every document, decodes the ids again, and returns digests of both."""
+
+    def digests(encoder: bpe.Encoder, ids: np.ndarray) -> tuple[int, str, str]:
+        decimal = " ".join(map(encoder.texts.__getitem__, ids.tolist()))
+        return len(ids), hashlib.sha256(decimal.encode()).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()
+
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.with_encoder(docs, rank_file(), "text", digests,
+                            "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives every page in a new folder under the shared one, then lists the records read back."""
+    path = f"{new_work_dir(spark, 'archives')}/warc"
+    warc.write_archives(table(spark, data_dir, "pages"), path, datetime(2026, 10, 5))
+    return warc.read_archives(spark, path).drop("payload", "url")
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extraction.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
