@@ -113,8 +113,11 @@ class Node:
         return node.verdict
 
 
-def train(rows: list[list[float]], depth: int = 5) -> Node:
-    """A binary decision tree over rows that end with their label, split by Gini impurity."""
+def train(rows: list[list[float]], depth: int = 5, least: int = 3) -> Node:
+    """A binary decision tree over rows that end with their label, split by Gini impurity.
+
+    No leaf has fewer than ``least`` rows.
+    """
     good = sum(r[-1] for r in rows)
     leaf = Node(2 * good >= len(rows))
     if depth == 0 or good in (0, len(rows)):
@@ -130,12 +133,14 @@ def train(rows: list[list[float]], depth: int = 5) -> Node:
         for low, high in zip(values, values[1:]):
             limit = (low + high) / 2
             parts = [r for r in rows if r[f] <= limit], [r for r in rows if r[f] > limit]
+            if min(map(len, parts)) < least:
+                continue
             best = min(best, (impurity(parts[0]) + impurity(parts[1]), f, limit))
     if best[1] < 0:
         return leaf
     _, f, limit = best
-    return Node(leaf.verdict, f, limit, train([r for r in rows if r[f] <= limit], depth - 1),
-                train([r for r in rows if r[f] > limit], depth - 1))
+    return Node(leaf.verdict, f, limit, train([r for r in rows if r[f] <= limit], depth - 1, least),
+                train([r for r in rows if r[f] > limit], depth - 1, least))
 
 
 def labelled_blocks() -> list[list[float]]:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import bpe, extraction, host_rules, language, sharding, warc
+from eventtally.llm import bpe, decontamination, extraction, host_rules, language, sharding, warc
 from eventtally.llm.tables import table
 from eventtally.session import new_work_dir
 
@@ -71,3 +71,8 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extraction.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, exactly or with up to a fifth of its words edited."""
+    return decontamination.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
