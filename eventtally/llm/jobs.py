@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import bpe, decontamination, extraction, host_rules, language, sharding, warc
+from eventtally.llm import bpe, decontamination, extraction, host_rules, language, sharding, similarity, warc
 from eventtally.llm.tables import table
 from eventtally.session import new_work_dir
 
@@ -76,3 +76,8 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, exactly or with up to a fifth of its words edited."""
     return decontamination.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups documents linked by a Jaccard similarity of 0.9 or more over 3-word shingles."""
+    return similarity.similar_groups(table(spark, data_dir, "documents"))
