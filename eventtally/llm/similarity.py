@@ -189,6 +189,12 @@ def _described(docs: DataFrame, shingle: int, wanted: np.ndarray) -> DataFrame:
     return docs.select("id", describe("text").alias("set")).select("id", "set.*")
 
 
+def _with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles of both ends of the pairs ``a``, ``b``, as ``one`` and ``other``."""
+    return (pairs.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("one")), "a")
+            .join(sets.select(F.col("row").alias("b"), F.col("grams").alias("other")), "b"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of rows whose sets are similar enough."""
 
@@ -201,9 +207,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    both = (pairs.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("one")), "a")
-            .join(sets.select(F.col("row").alias("b"), F.col("grams").alias("other")), "b"))
-    return both.select("a", "b", "one", "other").mapInPandas(compare, "a long, b long")
+    return _with_grams(pairs, sets).select("a", "b", "one", "other").mapInPandas(compare, "a long, b long")
+
+
+def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For rows ``a`` and their centre ``b``: the first shingles ``gram`` that only one of the two has.
+
+    If a set differs from the centre in x shingles and a similar one in y, of which they share s, then
+    the two differ in x + y - 2s shingles. That is at most the e errors which their sizes allow, so s is
+    x - e or more. Two such sets share one of their first e + 1 differences in any common order.
+    """
+
+    def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, grams = [], []
+            for one, other in zip(batch["one"], batch["other"]):
+                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+                errors = (100 - percent) * (len(one) + 100 * len(one) // percent) // (100 + percent)
+                grams.append(np.setxor1d(one, other, assume_unique=True)[:errors + 1].view(np.int64))
+                rows.append(len(grams[-1]))
+            found = batch[["a", "b"]].loc[batch.index.repeat(rows)]
+            yield found.assign(gram=np.concatenate(grams) if grams else np.zeros(0, np.int64))
+
+    return _with_grams(pairs, sets).select("a", "b", "one", "other").mapInPandas(differ, "a long, b long, gram long")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
@@ -216,8 +242,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     or one of only white space, has no shingles and no links. Documents without an id link others, but
     name no component. Repeated rows are returned each.
 
-    No pair is lost, and yet big groups aren't compared pair by pair. Sets that share a key are first
-    compared with two of their number. Only then are those that lie in different components compared.
+    No link between components is lost, and yet big groups aren't compared pair by pair. Sets that
+    share a key are first compared with the most central of them. Of those still in different
+    components, only pairs that differ from it in the same way are compared.
     """
     if percent < 80:
         raise ValueError("the index needs a similarity of 80 percent or more")
@@ -232,29 +259,26 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = sets.where("grams is not null").groupBy("node").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"))
     members = staged(found.join(first, "node").select("key", "row", "n"), "members")
 
-    def close(one: str, other: str) -> str:
-        return f"100 * least({one}, {other}) >= {percent} * greatest({one}, {other})"
-
-    ends = members.groupBy("key").agg(F.min(F.struct("row", "n")).alias("low"), F.max(F.struct("row", "n")).alias("high"))
-    near = members.join(ends, "key").select("row", "n", F.explode(F.array("low", "high")).alias("end"))
-    near = near.where("row <> end.row").where(close("n", "end.n"))
-    pairs = near.select(F.least("row", "end.row").alias("a"), F.greatest("row", "end.row").alias("b")).distinct()
-    links = staged(_linked(pairs, sets, percent), "links")
-    joined = components(links)
-    # What shares a key but no component yet: compare all outside a key's main component with the rest.
-    placed = members.join(joined.withColumnRenamed("node", "row"), "row", "left")
-    placed = staged(placed.withColumn("component", F.coalesce("component", "row")), "placed")
-    main = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                     F.mode("component").alias("main")).where("least < most").select("key", "main")
-    split = placed.join(main, "key")
-    minor = split.where("component <> main").select("key", F.col("row").alias("b"), F.col("n").alias("m"),
-                                                    F.col("component").alias("other"))
-    left = split.join(minor, "key").where("component <> other").where(close("n", "m"))
-    left = left.select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct()
-    left = left.join(pairs, ["a", "b"], "left_anti")
-    links = links.unionAll(_linked(left, sets, percent))
-    joined = components(links)
-
+    # The centre of a key is the set that shares most keys with most others.
+    weight = members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("size")), "key")
+    weight = weight.groupBy("row").agg(F.sum("size").alias("weight"))
+    centre = members.join(weight, "row").groupBy("key").agg(F.max(F.struct("weight", "row")).getField("row").alias("centre"))
+    members = staged(members.join(centre, "key"), "centres")
+    spokes = members.where("row <> centre").select(F.col("row").alias("a"), F.col("centre").alias("b")).distinct()
+    links = staged(_linked(spokes, sets, percent), "links")
+    placed = members.join(components(links).withColumnRenamed("node", "row"), "row", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "row"))
+    # Sets outside each other's component can only be similar if they differ from the centre alike.
+    split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    split = placed.join(split.where("least < most").select("key"), "key")
+    split = staged(split.where("row <> centre").select("row", "centre", "n", "component").distinct(), "split")
+    unlike = _differences(split.select(F.col("row").alias("a"), F.col("centre").alias("b")), sets, percent)
+    unlike = staged(unlike.join(split.select(F.col("row").alias("a"), F.col("centre").alias("b"), "n", "component"),
+                                ["a", "b"]), "differences")
+    others = unlike.select("b", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("component").alias("other"))
+    close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    pairs = unlike.join(others, ["b", "gram"]).where("a < c and component <> other").where(close)
+    links = links.unionAll(_linked(pairs.select("a", F.col("c").alias("b")).distinct(), sets, percent))
     return _named(sets, first, components(links), id_col)
 
 
