@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import bpe, decontamination, extraction, host_rules, language, sharding, similarity, warc
+from eventtally.llm import bpe, decontamination, extraction, host_rules, language, passages, sharding, similarity, warc
 from eventtally.llm.tables import table
 from eventtally.session import new_work_dir
 
@@ -81,3 +81,8 @@ def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups documents linked by a Jaccard similarity of 0.9 or more over 3-word shingles."""
     return similarity.similar_groups(table(spark, data_dir, "documents"))
+
+
+def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, small edits allowed."""
+    return passages.shared_passages(table(spark, data_dir, "documents"))

@@ -114,7 +114,7 @@ def _bit(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bits >> np.uint64(6), bits & np.uint64(63)
 
 
-def _filter(values: DataFrame, column: str) -> np.ndarray:
+def key_filter(values: DataFrame, column: str) -> np.ndarray:
     """A bitmap of the column's values by their leading bits: a fixed size, whatever their number."""
     bits = values.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("bit"))
     words = (bits.groupBy(F.expr("cast(bit div 64 as int)").alias("word"))
@@ -124,7 +124,7 @@ def _filter(values: DataFrame, column: str) -> np.ndarray:
     return out
 
 
-def _passes(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
+def passes(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
     word, bit = _bit(values)
     return (bitmap[word] >> bit & np.uint64(1)).astype(bool)
 
@@ -158,7 +158,7 @@ def _index(docs: DataFrame, shingle: int, percent: int, keep: np.ndarray | None
                 sets, names = [sets[k] for k in fresh], names[fresh]
                 keys, places = _segment_keys(sets, np.array([bands.of(len(s)) for s in sets]), bands)
                 if shared.value is not None:
-                    hit = _passes(shared.value, keys)
+                    hit = passes(shared.value, keys)
                     keys, places = keys[hit], places[hit]
                 yield pd.DataFrame({"key": keys, "node": names[places]})
 
@@ -177,7 +177,7 @@ def _described(docs: DataFrame, shingle: int, wanted: np.ndarray) -> DataFrame:
             for texts in text_batches(column):
                 sets = _sets(texts, shingle)
                 names = _names(sets)
-                for name, grams, hit in zip(names.tolist(), sets, _passes(shared.value, names).tolist()):
+                for name, grams, hit in zip(names.tolist(), sets, passes(shared.value, names).tolist()):
                     first = hit and len(grams) > 0 and name not in seen
                     if first:
                         seen.add(name)
@@ -251,9 +251,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     keys = _index(rows, shingle, percent).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     keys = staged(keys.where("low < high").select("key"), "shared-keys")
-    found = _index(rows, shingle, percent, _filter(keys, "key")).join(keys, "key").distinct()
+    found = _index(rows, shingle, percent, key_filter(keys, "key")).join(keys, "key").distinct()
     found = staged(found, "index")
-    sets = staged(_described(rows, shingle, _filter(found, "node"))
+    sets = staged(_described(rows, shingle, key_filter(found, "node"))
                   .withColumn("row", F.monotonically_increasing_id()), "sets")
     # One row stands for all copies of a set.
     first = sets.where("grams is not null").groupBy("node").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"))
