@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import bpe, decontamination, extraction, host_rules, language, passages, sharding, similarity, warc
+from eventtally.llm import bpe, decontamination, extraction, host_rules, language, passages, quality, sharding, similarity, warc
 from eventtally.llm.tables import table
 from eventtally.session import new_work_dir
 
@@ -86,3 +86,10 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one, small edits allowed."""
     return passages.shared_passages(table(spark, data_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document from 0 to 1 and keeps those that are more likely good than bad."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score(docs, quality.train(docs))
+    return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))

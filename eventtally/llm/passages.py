@@ -129,18 +129,24 @@ def _passages(at: np.ndarray, to: np.ndarray, back: np.ndarray, ahead: np.ndarra
               similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
     """Aligned chains: start and end in both documents, and the share of equal words."""
     starts, aims, sizes = (at - back).tolist(), (to - back).tolist(), (back + ahead).tolist()
-    for chain in chains(starts, aims, sizes):
+    waiting = chains(starts, aims, sizes)
+    while waiting:
+        chain = waiting.pop()
         begin, aim, last = starts[chain[0]], aims[chain[0]], chain[-1]
         end, until = starts[last] + sizes[last], aims[last] + sizes[last]
         if end - begin < least_words:
             continue
-        equal, here, there = 0, begin, aim
+        equal, here, there, gaps = 0, begin, aim, []
         for k in chain:
-            skip = max(here - starts[k], there - aims[k], 0)
-            equal += max(0, sizes[k] - skip)
+            gaps.append(max(starts[k] - here, aims[k] - there))
+            equal += max(0, sizes[k] - max(here - starts[k], there - aims[k], 0))
             here, there = max(here, starts[k] + sizes[k]), max(there, aims[k] + sizes[k])
-        if equal >= similarity * max(end - begin, until - aim):
-            yield begin, end, aim, until, equal / max(end - begin, until - aim)
+        share = min(1.0, equal / max(end - begin, until - aim))
+        if share >= similarity:
+            yield begin, end, aim, until, share
+        elif len(chain) > 1:  # too many edits as a whole: look at what lies around the widest gap
+            cut = 1 + int(np.argmax(gaps[1:]))
+            waiting += [chain[:cut], chain[cut:]]
 
 
 def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
