@@ -10,13 +10,14 @@ of the items themselves are found at the wanted rate.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventtally.llm.bpe import text_batches
@@ -234,15 +235,19 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                   recall: float = 0.95) -> DataFrame:
     """The documents in which ``leaks`` finds no item; those without text stay."""
     for finder in _finders(benchmark, item_col, item_text_col, similarity, least_words, recall):
-        shared = docs.sparkSession.sparkContext.broadcast(finder)
+        docs = docs.where(_clean(docs.sparkSession.sparkContext.broadcast(finder))(F.col(text_col)))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def clean(column: pd.Series, shared=shared) -> pd.Series:
-            leaked, at = np.zeros(len(column), dtype=bool), 0
-            for texts in text_batches(column):
-                leaked[[at + k for k, *_ in shared.value.find(texts)]] = True
-                at += len(texts)
-            return pd.Series(~leaked)
 
-        docs = docs.where(clean(F.col(text_col)))
-    return docs
+def _clean(shared: Broadcast) -> Callable[[Column], Column]:
+    """Whether a text holds none of the shared finder's items."""
+
+    @F.pandas_udf("boolean")
+    def clean(column: pd.Series) -> pd.Series:
+        leaked, at = np.zeros(len(column), dtype=bool), 0
+        for texts in text_batches(column):
+            leaked[[at + k for k, *_ in shared.value.find(texts)]] = True
+            at += len(texts)
+        return pd.Series(~leaked)
+
+    return clean

@@ -173,7 +173,7 @@ def _described(docs: DataFrame, shingle: int, wanted: np.ndarray) -> DataFrame:
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for column in batches:
-            rows = []
+            nodes, sizes, kept = [], [], []
             for texts in text_batches(column):
                 sets = _sets(texts, shingle)
                 names = _names(sets)
@@ -181,10 +181,12 @@ def _described(docs: DataFrame, shingle: int, wanted: np.ndarray) -> DataFrame:
                     first = hit and len(grams) > 0 and name not in seen
                     if first:
                         seen.add(name)
-                    rows.append((name if len(grams) else None, len(grams), grams.tobytes() if first else None))
+                    nodes.append(name if len(grams) else None)
+                    sizes.append(len(grams))
+                    kept.append(grams.tobytes() if first else None)
                 if len(seen) > 1_000_000:
                     seen.clear()
-            yield pd.DataFrame(rows, columns=["node", "n_shingles", "grams"]).astype({"node": "Int64"})
+            yield pd.DataFrame({"node": pd.array(nodes, "Int64"), "n_shingles": sizes, "grams": kept})
 
     return docs.select("id", describe("text").alias("set")).select("id", "set.*")
 

@@ -148,8 +148,11 @@ def parse(record: bytes) -> tuple:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives in ``path``; every payload is checked against its digest."""
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        columns = dict(zip((c.split()[0] for c in READ.split(", ")), zip(*rows)))
+        return pd.DataFrame(columns | {c: pd.array(columns[c], "Int64") for c in ("page_id", "refers_to")})
+
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [c.split()[0] for c in READ.split(", ")]
         for batch in batches:
             for archive in batch["content"]:
                 rows, size = [], 0
@@ -157,8 +160,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     rows.append(parse(record))
                     size += len(record)
                     if size > 16_000_000:
-                        yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield frame(rows)
                         rows, size = [], 0
-                yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                if rows:
+                    yield frame(rows)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parsed, READ)
