@@ -25,7 +25,14 @@ GENERATED_PREFIX = "g"
 
 
 def _parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as JSON, or null if it isn't one JSON text.
+
+    The parser ignores what follows a complete text. So the body is parsed as the first of two
+    elements, and the second has to be the body's hash.
+    """
+    proof = F.sha2(body, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), proof, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == proof, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def _items(v: Column) -> Column:

@@ -42,49 +42,21 @@ def redelivery_report(log: DataFrame, decoded: DataFrame, ledger: DataFrame) ->
                       F.coalesce("new_ids", F.lit(0)).cast("bigint").alias("new_ids"))
 
 
-HOT_MIN_COPIES = 100_000
-HOT_SHARE = 10_000
-SALTS = 32
-
-
-def conflicting_copies(decoded: DataFrame, hot_min: int = HOT_MIN_COPIES) -> DataFrame:
+def conflicting_copies(decoded: DataFrame) -> DataFrame:
     """Ids whose copies disagree with the first copy, with the wire names of the fields.
 
-    All copies are joined to their id's first copy. A hot id - one of the 10,000 ids with
-    the most copies, if it has more than ``hot_min`` - has its copies spread over 32 salts
-    and its first copy repeated once per salt, so no task receives all of one id's copies.
-    The hot list has at most 10,000 rows, so it is broadcast with a proven bound, and any id
-    left out of it holds at most 1/10,001 of all copies. Counts are summed per (id, salt)
-    first and then per id.
+    Equal copies are counted first, so an id sends one row per task and distinct content. A field
+    disagrees if its least and greatest values differ, or if only some copies lack it.
     """
-    cols = ["event_id", "timestamp", "partition", "offset"] + [c for c, _ in WIRE_FIELDS]
-    copies = decoded.select(*cols)
-    first = first_copies(copies, count_as="copies")
-    hot = (first.where(F.col("copies") > F.lit(hot_min)).orderBy(F.desc("copies")).limit(HOT_SHARE)
-           .select("event_id", F.lit(True).alias("hot")))
-    salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    f = (first.join(F.broadcast(hot), "event_id", "left")
-         .select("event_id", F.explode(salts).alias("salt"), *[F.col(c).alias(f"first_{c}") for c, _ in WIRE_FIELDS]))
-    salted = (copies.join(F.broadcast(hot), "event_id", "left")
-              .withColumn("salt", F.when(F.col("hot"), F.pmod(F.col("offset"), F.lit(SALTS))).otherwise(F.lit(0))))
-    joined = salted.join(f, ["event_id", "salt"])
-    diffs = {c: ~F.col(c).eqNullSafe(F.col(f"first_{c}")) for c, _ in WIRE_FIELDS}
-    any_diff = F.lit(False)
-    for d in diffs.values():
-        any_diff = any_diff | d
-    per_salt = joined.groupBy("event_id", "salt").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_if(any_diff).alias("conflicts"),
-        *[F.max(d).alias(f"any_{c}") for c, d in diffs.items()],
-    )
-    agg = per_salt.groupBy("event_id").agg(
-        F.sum("copies").alias("copies"), F.sum("conflicts").alias("conflicts"),
-        *[F.max(f"any_{c}").alias(f"any_{c}") for c, _ in WIRE_FIELDS],
-    )
+    fields = [c for c, _ in WIRE_FIELDS]
+    alike = decoded.where("event_id is not null").groupBy("event_id", *fields).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("timestamp", "partition", "offset")).alias("arrival"))
+    differs = [(~F.min(c).eqNullSafe(F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))).alias(f"any_{c}")
+               for c in fields]
+    agg = alike.groupBy("event_id").agg(F.sum("n").alias("copies"), F.min_by("n", "arrival").alias("same"), *differs)
     names = F.array_sort(F.array_compact(F.array(*[F.when(F.col(f"any_{c}"), F.lit(n)) for c, n in WIRE_FIELDS])))
-    return agg.where(F.col("conflicts") > 0).select(
-        "event_id", F.col("copies").cast("bigint").alias("copies"), F.col("conflicts").cast("bigint").alias("conflicts"),
-        names.alias("fields"))
+    return agg.where("copies > same").select("event_id", "copies", (F.col("copies") - F.col("same")).alias("conflicts"),
+                                             names.alias("fields"))
 
 
 LATENESS_BANDS = (("future", None, 0.0), ("0-1m", 0.0, 60.0), ("1-10m", 60.0, 600.0),

@@ -10,7 +10,7 @@ from eventtally import schemas
 from eventtally.functions.time import INGEST_TIME_PATTERN, parse_time
 from eventtally.operators import ingest, messages, metrics
 from eventtally.plans.outbox import Outbox
-from eventtally.plans.store import CommitStore
+from eventtally.plans.store import CommitStore, new_commit_id
 from eventtally.session import new_work_dir
 from eventtally.sources.tables import distinct_requests
 from eventtally.plans.views import tables
@@ -105,7 +105,7 @@ def ingest_and_count(spark: SparkSession, data_dir: str, out_dir: str | None = N
     root = out_dir or new_work_dir(spark, "ingest-and-count")
     publish_requests(spark, t.requests, f"{root}/outbox")
     store = CommitStore(spark, f"{root}/store")
-    count_ingested(spark, t.requests, store, "requests")
+    count_ingested(spark, t.requests, store, new_commit_id("requests"))
     return store.rollups()
 
 

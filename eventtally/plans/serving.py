@@ -32,7 +32,7 @@ def read_once(store: CommitStore, base_events: int, as_of, n: int) -> tuple:
             top["type"] if top else None, recent, tot["events"] == base_events + new_ids)
 
 
-def read_while_writing(spark: SparkSession, data_dir: str, root: str | None = None, max_reads: int = 50) -> DataFrame:
+def read_while_writing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the log in one commit per day of append time in a writer thread, and take
     reads until it has finished (and once more after). One row per read."""
     t = tables(spark, data_dir)
@@ -54,7 +54,7 @@ def read_while_writing(spark: SparkSession, data_dir: str, root: str | None = No
     th = threading.Thread(target=writer, name="log-writer")
     th.start()
     rows = []
-    while th.is_alive() and len(rows) < max_reads:
+    while th.is_alive():
         rows.append(read_once(store, base_events, as_of, len(rows)))
     th.join()
     if failure:

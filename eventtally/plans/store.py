@@ -61,6 +61,10 @@ class BatchResult:
     replayed: bool = False
 
 
+def new_commit_id(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex[:12]}"
+
+
 class CommitStore:
     """The ledger, rollups and batch log under one root folder.
 
@@ -96,10 +100,14 @@ class CommitStore:
 
     # -- the batch log ------------------------------------------------------------------
     def _state(self, commit_id: str) -> tuple[BatchResult | None, int]:
-        """One read of the batch log: the commit's recorded result, if any, and the last seq."""
-        mine = F.when(F.col("commit_id") == commit_id, F.struct("inserted", "duplicates"))
-        row = self._raw("batch_log").agg(F.max("seq").alias("seq"), F.max(mine).alias("mine")).first()
-        found = None if row["mine"] is None else BatchResult(commit_id, row["mine"]["inserted"],
+        """One read of the batch log: the commit's recorded result, if any, and the last seq.
+
+        What was committed before the last reset can be committed again.
+        """
+        mine = F.when(F.col("commit_id") == commit_id, F.struct("seq", "inserted", "duplicates"))
+        reset = F.coalesce(F.max(F.when(F.col("kind") == "reset", F.col("seq"))), F.lit(-1)).alias("reset")
+        row = self._raw("batch_log").agg(F.max("seq").alias("seq"), F.max(mine).alias("mine"), reset).first()
+        found = None if row["mine"] is None or row["mine"]["seq"] < row["reset"] else BatchResult(commit_id, row["mine"]["inserted"],
                                                               row["mine"]["duplicates"], replayed=True)
         return found, row["seq"] or 0
 

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from eventtally.operators import reports
 from eventtally.operators.dedupe import claim_new_events as claim
 from eventtally.plans import ingest_jobs
-from eventtally.plans.store import CommitStore
+from eventtally.plans.store import CommitStore, new_commit_id
 from eventtally.plans.store_reads import export_rows
 from eventtally.plans.views import COUNTED_CTES, STORE_CTES, counted, decoded, new_rollups, store, tables
 from eventtally.session import new_work_dir
 
-LOG_COMMIT = "log"
-
 
 def open_store(spark: SparkSession, t, root: str | None = None, name: str = "store") -> CommitStore:
     """A store under ``root`` (default: a fresh folder under the shared folder), resumed
@@ -22,9 +20,13 @@ def open_store(spark: SparkSession, t, root: str | None = None, name: str = "sto
     return CommitStore(spark, root or new_work_dir(spark, name), base_ledger=t.ledger, base_rollups=t.rollups)
 
 
-def apply_log(s: CommitStore, log_events: DataFrame, commit_id: str = LOG_COMMIT):
-    """Apply decoded log events as one commit: first copy by (timestamp, partition, offset)."""
-    return s.apply(commit_id, log_events.select("event_id", "timestamp", "partition", "offset", "type", "value",
+def apply_log(s: CommitStore, log_events: DataFrame, commit_id: str | None = None):
+    """Apply decoded log events as one commit: first copy by (timestamp, partition, offset).
+
+    Without a commit id every call is a commit of its own, so a log that has grown is applied
+    again; the ledger keeps its earlier events from counting twice.
+    """
+    return s.apply(commit_id or new_commit_id("log"), log_events.select("event_id", "timestamp", "partition", "offset", "type", "value",
                                                 "occurred_text"))
 
 
@@ -54,7 +56,7 @@ def merge_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -
     t = tables(spark, data_dir)
     s = open_store(spark, t, root, "merge")
     apply_log(s, decoded(t))
-    s.compact("compact-after-log")
+    s.compact(new_commit_id("compact"))
     return s.rollups()
 
 
@@ -77,9 +79,8 @@ def reset_store(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """Empty store and ledger, then re-aggregate the whole log from nothing."""
     t = tables(spark, data_dir)
     s = open_store(spark, t, root, "reset")
-    apply_log(s, decoded(t))
     s.reset()
-    apply_log(s, decoded(t), commit_id="log-after-reset")
+    apply_log(s, decoded(t))
     return s.rollups()
 
 
@@ -91,12 +92,16 @@ SELECT make_timestamp((epoch_us(occurred_at) // 60000000) * 60000000) AS bucket,
 FROM counted GROUP BY ALL"""
 
 
-def backfill_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the accepted events of the request log as one backfill commit after the log."""
+def backfill_events(spark: SparkSession, data_dir: str, root: str | None = None,
+                    commit_id: str = "backfill-requests") -> DataFrame:
+    """Apply the accepted events of the request log as one backfill commit after the log.
+
+    Running the same ``commit_id`` again changes nothing.
+    """
     t = tables(spark, data_dir)
     s = open_store(spark, t, root, "backfill")
     apply_log(s, decoded(t))
-    ingest_jobs.count_ingested(spark, t.requests, s, "backfill-requests")
+    ingest_jobs.count_ingested(spark, t.requests, s, commit_id)
     return s.rollups()
 
 

@@ -1,7 +1,7 @@
 """An idempotent micro-batch sink: per-batch folders made visible by a marker written last.
 
 A batch writes each of its tables under ``<table>/batch=<id>/attempt=<uuid>``, then a marker
-row under ``_batches``. Readers see only marked attempts, so a batch that failed midway is
+row under ``_batches`` that names them. Readers see only marked attempts, so a batch that failed midway is
 invisible, and a batch that is replayed after it was marked is skipped. Reading a table
 "replaced by key" keeps, per key, the row of the newest batch.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from eventtally.session import path_exists
 
-MARKER = T.StructType([T.StructField("rows", T.LongType())])
+MARKER = T.StructType([T.StructField("tables", T.ArrayType(T.StringType()))])
 
 
 class BatchSink:
@@ -38,18 +38,20 @@ class BatchSink:
             reader = reader.schema(full)
         return reader.parquet(path)
 
-    def done(self, batch_id: int) -> bool:
+    def done(self, batch_id: int, tables: list[str]) -> bool:
+        """Whether any of the tables has this batch already."""
         marks = self._read_raw("_batches", MARKER)
-        return marks is not None and marks.where(F.col("batch") == batch_id).limit(1).count() > 0
+        same = F.arrays_overlap("tables", F.array(*map(F.lit, tables)))
+        return marks is not None and marks.where((F.col("batch") == batch_id) & same).limit(1).count() > 0
 
     def write(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
         """Write one micro-batch's tables once; returns False when it was already written."""
-        if self.done(batch_id):
+        if self.done(batch_id, list(tables)):
             return False
         attempt = uuid.uuid4().hex
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self._folder(name)}/batch={batch_id}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(len(tables),)], MARKER)
+        marker = self.spark.createDataFrame([(list(tables),)], MARKER)
         marker.write.mode("errorifexists").parquet(f"{self._folder('_batches')}/batch={batch_id}/attempt={attempt}")
         return True
 
@@ -59,6 +61,7 @@ class BatchSink:
         marks = self._read_raw("_batches", MARKER)
         if raw is None or marks is None:
             return self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
+        marks = marks.where(F.array_contains("tables", table))
         return raw.join(marks.select("batch", "attempt"), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, table: str, schema: T.StructType, key: list[str]) -> DataFrame:

@@ -39,8 +39,7 @@ def test_conflicts_with_a_hot_id_match_brute_force(spark):
     rows = log_rows(evs[:200], partition=0, start=T0) + log_rows(evs[200:], partition=1, start=T0)
     log = spark.createDataFrame(rows, schemas.LOG_MESSAGES)
     want = brute_conflicts(rows)
-    for hot_min in (5, 10 ** 9):
-        got = {r["event_id"]: (r["copies"], r["conflicts"], r["fields"])
-               for r in conflicting_copies(decode_messages(log), hot_min=hot_min).collect()}
-        assert got == want
+    got = {r["event_id"]: (r["copies"], r["conflicts"], r["fields"])
+           for r in conflicting_copies(decode_messages(log)).collect()}
+    assert got == want
     assert want["hot"][0] == 200
