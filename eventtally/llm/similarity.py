@@ -215,6 +215,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For rows ``a`` and their centre ``b``: the first shingles ``gram`` that only one of the two has.
 
+    ``apart`` is the number of all such shingles and ``at`` the place of ``gram`` among them. Those that
+    the centre lacks come first: edits rarely agree in what they add, but often in what they remove.
+
     If a set differs from the centre in x shingles and a similar one in y, of which they share s, then
     the two differ in x + y - 2s shingles. That is at most the e errors which their sizes allow, so s is
     x - e or more. Two such sets share one of their first e + 1 differences in any common order.
@@ -222,16 +225,22 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, grams = [], []
+            rows, sizes, grams = [], [], []
             for one, other in zip(batch["one"], batch["other"]):
                 one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
                 errors = (100 - percent) * (len(one) + 100 * len(one) // percent) // (100 + percent)
-                grams.append(np.setxor1d(one, other, assume_unique=True)[:errors + 1].view(np.int64))
+                unlike = np.concatenate([np.setdiff1d(one, other, assume_unique=True),
+                                         np.setdiff1d(other, one, assume_unique=True)])
+                grams.append(unlike[:errors + 1].view(np.int64))
                 rows.append(len(grams[-1]))
+                sizes.append(len(unlike))
             found = batch[["a", "b"]].loc[batch.index.repeat(rows)]
-            yield found.assign(gram=np.concatenate(grams) if grams else np.zeros(0, np.int64))
+            yield found.assign(gram=np.concatenate(grams) if grams else np.zeros(0, np.int64),
+                               at=np.concatenate([np.arange(n) for n in rows]) if rows else 0,
+                               apart=np.repeat(np.array(sizes, dtype=np.int64), rows))
 
-    return _with_grams(pairs, sets).select("a", "b", "one", "other").mapInPandas(differ, "a long, b long, gram long")
+    return _with_grams(pairs, sets).select("a", "b", "one", "other").mapInPandas(
+        differ, "a long, b long, gram long, at long, apart long")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
@@ -277,8 +286,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     unlike = _differences(split.select(F.col("row").alias("a"), F.col("centre").alias("b")), sets, percent)
     unlike = staged(unlike.join(split.select(F.col("row").alias("a"), F.col("centre").alias("b"), "n", "component"),
                                 ["a", "b"]), "differences")
-    others = unlike.select("b", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("component").alias("other"))
-    close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    others = unlike.select("b", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("component").alias("other"),
+                           F.col("at").alias("other_at"), F.col("apart").alias("other_apart"))
+    # From their first common difference on, both must have enough left to make up for the rest.
+    close = (f"2 * least(apart - at, other_apart - other_at) >= "
+             f"apart + other_apart - {100 - percent} * (n + m) div {100 + percent}")
     pairs = unlike.join(others, ["b", "gram"]).where("a < c and component <> other").where(close)
     links = links.unionAll(_linked(pairs.select("a", F.col("c").alias("b")).distinct(), sets, percent))
     return _named(sets, first, components(links), id_col)

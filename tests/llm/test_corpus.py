@@ -45,8 +45,23 @@ def shingles(text, n=3):
     return {tuple(words[k:k + n]) for k in range(max(1, len(words) - n + 1))} if words else set()
 
 
+@pytest.fixture(scope="module")
+def variants(spark):
+    """Copies of one text with edits that often agree, so that many are similar to some but not to the centre."""
+    rng = random.Random(5)
+    base, texts = prose(rng, 150).split(), []
+    for k in range(150):
+        words = list(base)
+        for at in rng.sample(range(0, 150, 10), rng.randint(0, 9)):
+            words[at] = f"edit{rng.randrange(2)}"
+        texts.append((k, " ".join(words), None, "r", k))
+    return spark.createDataFrame(texts, DOCS).repartition(3)
+
+
+@pytest.mark.parametrize("table", ["docs", "variants"])
 @pytest.mark.parametrize("percent", [80, 90])
-def test_similar_groups_equal_brute_force(spark, docs, percent):
+def test_similar_groups_equal_brute_force(spark, table, percent, request):
+    docs = request.getfixturevalue(table)
     sets = {r.doc_id: shingles(r.text) for r in docs.collect()}
     least = {i: i for i in sets}
     for _ in sets:
