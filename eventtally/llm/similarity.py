@@ -212,35 +212,52 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_grams(pairs, sets).select("a", "b", "one", "other").mapInPandas(compare, "a long, b long")
 
 
-def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For rows ``a`` and their centre ``b``: the first shingles ``gram`` that only one of the two has.
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For rows ``a`` and their centre ``b``: the shingles ``unlike`` that only one of the two has.
 
-    ``apart`` is the number of all such shingles and ``at`` the place of ``gram`` among them. Those that
-    the centre lacks come first: edits rarely agree in what they add, but often in what they remove.
-
-    If a set differs from the centre in x shingles and a similar one in y, of which they share s, then
-    the two differ in x + y - 2s shingles. That is at most the e errors which their sizes allow, so s is
-    x - e or more. Two such sets share one of their first e + 1 differences in any common order.
+    Those that the centre lacks come first: edits rarely agree in what they add, but often in what they
+    remove.
     """
 
     def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, sizes, grams = [], [], []
+            unlike = []
             for one, other in zip(batch["one"], batch["other"]):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                errors = (100 - percent) * (len(one) + 100 * len(one) // percent) // (100 + percent)
-                unlike = np.concatenate([np.setdiff1d(one, other, assume_unique=True),
-                                         np.setdiff1d(other, one, assume_unique=True)])
-                grams.append(unlike[:errors + 1].view(np.int64))
-                rows.append(len(grams[-1]))
-                sizes.append(len(unlike))
-            found = batch[["a", "b"]].loc[batch.index.repeat(rows)]
-            yield found.assign(gram=np.concatenate(grams) if grams else np.zeros(0, np.int64),
-                               at=np.concatenate([np.arange(n) for n in rows]) if rows else 0,
-                               apart=np.repeat(np.array(sizes, dtype=np.int64), rows))
+                one, other = np.frombuffer(one, np.int64), np.frombuffer(other, np.int64)
+                unlike.append(np.concatenate([np.setdiff1d(one, other, assume_unique=True),
+                                              np.setdiff1d(other, one, assume_unique=True)]))
+            yield batch[["a", "b"]].assign(unlike=pd.Series(unlike, index=batch.index, dtype=object))
 
     return _with_grams(pairs, sets).select("a", "b", "one", "other").mapInPandas(
-        differ, "a long, b long, gram long, at long, apart long")
+        differ, "a long, b long, unlike array<long>")
+
+
+def _linked_apart(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of similar sets in different components, from their differences to a common centre.
+
+    If a set differs from the centre in x shingles and a similar one in y, of which they share s, then
+    the two differ in x + y - 2s shingles. That is at most the e errors which their sizes allow, so s is
+    x - e or more. Two such sets share one of their first e + 1 differences in any common order.
+    """
+    errors = f"{100 - percent} * (n + 100 * n div {percent}) div {100 + percent}"
+    first = apart.select("a", "b", "n", "component", F.size("unlike").alias("x"),
+                         F.posexplode(F.expr(f"slice(unlike, 1, cast({errors} + 1 as int))")).alias("at", "gram"))
+    others = first.select("b", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("x").alias("y"),
+                          F.col("component").alias("other"), F.col("at").alias("to"))
+    # From their first common difference on, both must have enough left to make up for the rest.
+    close = f"2 * least(x - at, y - to) >= x + y - {100 - percent} * (n + m) div {100 + percent}"
+    pairs = first.join(others, ["b", "gram"]).where("a < c and component <> other").where(close)
+    pairs = pairs.groupBy("a", "c").agg(F.min("b").alias("b"))
+    both = pairs.join(apart.select("a", "b", "n", F.col("unlike").alias("one")), ["a", "b"]).join(
+        apart.select(F.col("a").alias("c"), "b", F.col("n").alias("m"), F.col("unlike").alias("two")), ["c", "b"])
+
+    @F.pandas_udf("long")
+    def differing(one: pd.Series, two: pd.Series) -> pd.Series:
+        return pd.Series([len(np.setxor1d(x, y, assume_unique=True)) for x, y in zip(one, two)], dtype="int64")
+
+    found = both.select("a", F.col("c").alias("b"), (F.col("n") + F.col("m")).alias("sizes"),
+                        differing("one", "two").alias("differing"))
+    return found.where(f"100 * (sizes - differing) >= {percent} * (sizes + differing)").select("a", "b")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
@@ -283,16 +300,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     split = placed.join(split.where("least < most").select("key"), "key")
     split = staged(split.where("row <> centre").select("row", "centre", "n", "component").distinct(), "split")
-    unlike = _differences(split.select(F.col("row").alias("a"), F.col("centre").alias("b")), sets, percent)
-    unlike = staged(unlike.join(split.select(F.col("row").alias("a"), F.col("centre").alias("b"), "n", "component"),
-                                ["a", "b"]), "differences")
-    others = unlike.select("b", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("component").alias("other"),
-                           F.col("at").alias("other_at"), F.col("apart").alias("other_apart"))
-    # From their first common difference on, both must have enough left to make up for the rest.
-    close = (f"2 * least(apart - at, other_apart - other_at) >= "
-             f"apart + other_apart - {100 - percent} * (n + m) div {100 + percent}")
-    pairs = unlike.join(others, ["b", "gram"]).where("a < c and component <> other").where(close)
-    links = links.unionAll(_linked(pairs.select("a", F.col("c").alias("b")).distinct(), sets, percent))
+    split = split.withColumnsRenamed({"row": "a", "centre": "b"})
+    apart = staged(_differences(split.select("a", "b"), sets).join(split, ["a", "b"]), "differences")
+    links = links.unionAll(_linked_apart(apart, percent))
     return _named(sets, first, components(links), id_col)
 
 
