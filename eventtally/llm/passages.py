@@ -1,15 +1,15 @@
 """Passages that documents share, exactly or with small edits.
 
-Every document is sampled into seeds: the smallest hash among each few neighbouring runs of words.
-A seed that several documents hold is matched with its first holder only, so a passage in n documents
-costs n matches. The matches of a document with one other are chained in order, with a cost for what
-lies between them, and the chain is aligned word by word into a passage.
+Every document is sown with seeds: a few words spread over a stretch of text, picked by their hashes,
+so that edits between them leave the seed as it is. A seed that several documents hold is matched with
+its first holder only, so a passage in n documents costs n matches. What lies around matched words is then aligned word by word.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,67 +19,79 @@ from pyspark.sql import functions as F
 from eventtally.llm.bpe import text_batches
 from eventtally.llm.similarity import key_filter, passes
 from eventtally.llm.tables import packed, staged, unpacked
-from eventtally.llm.words import shingle_hashes, word_hashes
+from eventtally.llm.words import mix, word_hashes
 
-#: Words per seed, and how many neighbouring runs of words elect one seed.
-SEED, ELECTORS = 6, 12
-#: Words kept before and after the start of a seed, to see how far a match goes on.
-CONTEXT = 16
+#: Words per seed, and how many neighbouring words each of them but the first is picked from.
+PICKED, CHOICE = 5, 6
+TURN = np.uint64(0x9E3779B97F4A7C15)
+#: Words that a seed spans at most.
+SPAN = 1 + (PICKED - 1) * CHOICE
 #: What a word between two matches costs, in matched words.
 GAP_COST = 0.5
+#: Where so many words in a row are equal, shorter runs elsewhere that hold some of them are chance.
+SURE = 16
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first positions of a document's seeds."""
-    runs = shingle_hashes(words, SEED)
-    if len(words) < SEED + ELECTORS:
-        return runs[:0], np.zeros(0, dtype=np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, ELECTORS)
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    found, first = np.unique(runs[at], return_index=True)
-    return found, at[first]
+def seeds(words: np.ndarray) -> np.ndarray:
+    """A hash of the seed that starts at each word."""
+    count = len(words) - SPAN + 1
+    if count <= 0:
+        return words[:0]
+    found = mix(words[:count])
+    for k in range(PICKED - 1):
+        # The words picked so far decide which comes next, so no single word is picked everywhere.
+        choice = ((words[at:at + count] ^ found) * TURN for at in range(1 + k * CHOICE, 1 + (k + 1) * CHOICE))
+        found = (found ^ (found >> np.uint64(29))) * TURN + reduce(np.minimum, choice)
+    return mix(found)
 
 
-def _seeded(docs: DataFrame, keep: np.ndarray | None) -> DataFrame:
-    """``seed``, ``id``, ``at`` and, once ``keep`` has filtered the seeds, the words around each."""
+def _sown(docs: DataFrame, keep: np.ndarray | None = None) -> DataFrame:
+    """``seed``, ``id`` and first position ``at`` of the seeds, as far as ``keep`` holds them."""
     shared = docs.sparkSession.sparkContext.broadcast(keep)
 
-    def sown(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keep = shared.value
         for batch in batches:
             first = 0
             for texts in text_batches(batch["text"]):
-                parts = []
-                for k, text in enumerate(texts):
+                hashes, places, sizes = [], [], []
+                for text in texts:
                     words = word_hashes(text)
-                    found, at = seeds(words)
-                    near = [None] * len(at)
-                    if shared.value is not None and len(found):
-                        hit = passes(shared.value, found)
-                        found, at = found[hit], at[hit]
-                        marks = np.concatenate([np.zeros(CONTEXT), words & np.uint64(0xFFFF), np.zeros(CONTEXT)])
-                        around = marks.astype("<u2")[at[:, None] + np.arange(2 * CONTEXT)]
-                        near = [row.tobytes() for row in around]
-                    parts.append(pd.DataFrame({"seed": found.view(np.int64), "id": batch["id"].iloc[first + k],
-                                               "at": at, "near": near}))
+                    found = seeds(words)
+                    at = np.arange(len(found))
+                    found, chosen = np.unique(found, return_index=True)
+                    if keep is not None:
+                        hit = passes(keep, found)
+                        found, chosen = found[hit], chosen[hit]
+                    hashes.append(found)
+                    places.append(at[chosen])
+                    sizes.append(len(found))
+                ids = batch["id"].iloc[first:first + len(texts)]
                 first += len(texts)
-                yield pd.concat(parts)
+                if sum(sizes):
+                    yield pd.DataFrame({"seed": np.concatenate(hashes).view(np.int64), "id": ids.repeat(sizes).array,
+                                        "at": np.concatenate(places)})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(sown, f"seed long, id {kind}, at int, near binary")
+    return docs.mapInPandas(sow, f"seed long, id {kind}, at int")
 
 
-def _run(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """How many leading columns of each row are equal."""
-    unequal = (one != other) | (one == 0)
-    return np.where(unequal.any(axis=1), unequal.argmax(axis=1), one.shape[1])
+def _first_holders(sown: DataFrame) -> DataFrame:
+    """``seed``, its first holder ``other`` and the place ``to`` there, of seeds in several documents."""
+    held = sown.groupBy("seed").agg(F.min("id").alias("other"), F.max("id").alias("last"), F.min_by("at", "id").alias("to"))
+    return held.where("other < last").select("seed", "other", "to")
 
 
-def _extended(one: pd.Series, other: pd.Series) -> pd.DataFrame:
-    """Equal words before and from the start of a seed in both documents."""
-    a, b = (np.frombuffer(b"".join(x), dtype="<u2").reshape(-1, 2 * CONTEXT) for x in (one, other))
-    return pd.DataFrame({"back": _run(a[:, CONTEXT - 1::-1], b[:, CONTEXT - 1::-1]),
-                         "ahead": np.maximum(_run(a[:, CONTEXT:], b[:, CONTEXT:]), SEED)})
+def _marks(docs: DataFrame) -> DataFrame:
+    """``id`` and ``marks``, two bytes of each word's hash; repeated texts of an id once."""
+
+    @F.pandas_udf("binary")
+    def mark(texts: pd.Series) -> pd.Series:
+        return pd.Series([word_hashes(t).astype("<u2").tobytes() for t in texts], dtype=object)
+
+    marked = docs.select("id", mark("text").alias("marks"))
+    return marked.groupBy("id").agg(F.collect_set("marks").alias("marks")).select("id", F.explode("marks").alias("marks"))
 
 
 def chains(at: list[int], to: list[int], size: list[int]) -> list[list[int]]:
@@ -125,28 +137,106 @@ def chains(at: list[int], to: list[int], size: list[int]) -> list[list[int]]:
     return found
 
 
-def _passages(at: np.ndarray, to: np.ndarray, back: np.ndarray, ahead: np.ndarray, least_words: int,
-              similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
-    """Aligned chains: start and end in both documents, and the share of equal words."""
-    starts, aims, sizes = (at - back).tolist(), (to - back).tolist(), (back + ahead).tolist()
-    waiting = chains(starts, aims, sizes)
-    while waiting:
-        chain = waiting.pop()
-        begin, aim, last = starts[chain[0]], aims[chain[0]], chain[-1]
-        end, until = starts[last] + sizes[last], aims[last] + sizes[last]
-        if end - begin < least_words:
+def _regions(at: np.ndarray, to: np.ndarray, least_words: int) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """Where to align two documents: start and end in both, around each chain of matches.
+
+    The last two figures say how far apart equal words may lie, counted from the starts.
+    """
+    shift = to - at
+    order = np.lexsort((at, shift))
+    at, shift = at[order], shift[order]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (np.diff(at) > SPAN)]))
+    starts, ends = at[new], at[np.append(new[1:], len(at)) - 1] + SPAN
+    near = least_words // 2 + 1
+    reach = least_words + near
+    aims, sizes = (starts + shift[new]).tolist(), (ends - starts).tolist()
+    starts, seen = starts.tolist(), set()
+    for chain in chains(starts, aims, sizes):
+        first, last = chain[0], chain[-1]
+        region = starts[first], starts[last] + sizes[last], aims[first], aims[last] + sizes[last]
+        # A text that loops has a chain for each turn; those side by side lie in the same region.
+        turn = tuple(x // near for x in region)
+        if turn not in seen:
+            seen.add(turn)
+            begin, aim = max(0, region[0] - reach), max(0, region[2] - reach)
+            shifts = [aims[k] - starts[k] - aim + begin for k in chain]
+            yield begin, region[1] + reach, aim, region[3] + reach, min(shifts) - near, max(shifts) + near
+
+
+def _equal_runs(a: np.ndarray, b: np.ndarray, low: int, high: int,
+                least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start in both and size of the equal runs of words whose places differ by ``low`` to ``high``."""
+    if not len(a) or not len(b):
+        return (np.zeros(0, dtype=np.int64),) * 3
+    low, high = max(low, 1 - len(a)), min(high, len(b) - 1)
+    padded = np.full(len(a) + max(high, 0) + max(-low, 0) + 1, -1, dtype=np.int32)
+    padded[max(-low, 0):][:len(b)] = b[:len(padded) - max(-low, 0)]
+    starts, shifts, sizes = [], [], []
+    step = max(1, 4_000_000 // (len(a) + 2))  # keeps the table of comparisons small
+    for first in range(low, high + 1, step):
+        count = min(step, high + 1 - first)
+        beside = np.lib.stride_tricks.sliding_window_view(padded[first + max(-low, 0):], len(a))[:count]
+        same = np.zeros((count, len(a) + 2), dtype=bool)
+        same[:, 1:-1] = beside == a
+        flat = same.ravel()
+        edges = np.flatnonzero(flat[1:] != flat[:-1])
+        starts.append(edges[::2] % (len(a) + 2))
+        shifts.append(edges[::2] // (len(a) + 2) + first)
+        sizes.append(edges[1::2] - edges[::2])
+    if not starts:
+        return (np.zeros(0, dtype=np.int64),) * 3
+    at, shift, size = map(np.concatenate, (starts, shifts, sizes))
+    order = np.lexsort((-size, at))
+    at, shift, size = at[order], shift[order], size[order]
+
+    def within(least: int) -> np.ndarray:
+        """Whether a run of ``least`` words or more holds all words of this one."""
+        reached = np.maximum.accumulate(np.where(size >= least, at + size, 0))
+        return at + size <= np.concatenate([[0], reached[:-1]])
+
+    keep = ~(within(least_words) | within(SURE) & (size < SURE))
+    return at[keep], (at + shift)[keep], size[keep]
+
+
+def aligned(a: np.ndarray, b: np.ndarray, low: int, high: int, least_words: int,
+            similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """Passages of two texts: start and end in both, and the share of equal words."""
+    at, to, size = (x.tolist() for x in _equal_runs(a, b, low, high, least_words))
+    for chain in chains(at, to, size):
+        if at[chain[-1]] + size[chain[-1]] - at[chain[0]] < least_words:
             continue
-        equal, here, there, gaps = 0, begin, aim, []
+        rows, here, there = [], 0, 0
         for k in chain:
-            gaps.append(max(starts[k] - here, aims[k] - there))
-            equal += max(0, sizes[k] - max(here - starts[k], there - aims[k], 0))
-            here, there = max(here, starts[k] + sizes[k]), max(there, aims[k] + sizes[k])
-        share = min(1.0, equal / max(end - begin, until - aim))
-        if share >= similarity:
-            yield begin, end, aim, until, share
-        elif len(chain) > 1:  # too many edits as a whole: look at what lies around the widest gap
-            cut = 1 + int(np.argmax(gaps[1:]))
-            waiting += [chain[:cut], chain[cut:]]
+            cut = max(0, here - at[k], there - to[k])  # words that the run before has already
+            if size[k] > cut:
+                here, there = at[k] + size[k], to[k] + size[k]
+                rows.append((at[k] + cut, to[k] + cut, size[k] - cut))
+        start, aim, words = np.array(rows).T
+        end, until, total = start + words, aim + words, np.cumsum(words)
+        k = 0
+        while k < len(rows) and end[-1] - start[k] >= least_words:
+            span = np.maximum(end[k:] - start[k], until[k:] - aim[k])
+            share = (total[k:] - total[k] + words[k]) / span
+            good = np.flatnonzero((share >= similarity - 1e-9) & (end[k:] - start[k] >= least_words))
+            if len(good):
+                last = k + int(good[-1])
+                yield int(start[k]), int(end[last]), int(aim[k]), int(until[last]), float(share[good[-1]])
+                k = last
+            k += 1
+
+
+def _covering(found: pd.DataFrame) -> pd.DataFrame:
+    """The passages of one pair of documents without those whose words others of them hold."""
+    found = found.sort_values(["start_word", "end_word"], ascending=[True, False], kind="stable")
+    starts, ends = found["start_word"].tolist(), found["end_word"].tolist()
+    kept: list[int] = []
+    for k in range(len(found)):
+        if kept and ends[k] <= ends[kept[-1]]:
+            continue
+        while len(kept) > 1 and starts[k] <= ends[kept[-2]]:
+            kept.pop()
+        kept.append(k)
+    return found.iloc[kept]
 
 
 def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -157,10 +247,9 @@ def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
         new = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy()
         edges = [*np.flatnonzero(new).tolist(), len(batch)]
         for low, high in zip(edges[:-2], edges[1:-1]):
-            if high - low > 1:
-                yield batch.iloc[low:high]
+            yield batch.iloc[low:high]
         rest = batch.iloc[edges[-2]:] if len(batch) else None
-    if rest is not None and len(rest) > 1:
+    if rest is not None and len(rest):
         yield rest
 
 
@@ -171,37 +260,53 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``start_word`` and ``end_word`` bound it in the document ``id_col``, ``other_start`` and
     ``other_end`` in ``other_id``, which has the smaller id; ``similarity`` is the share of equal words.
     Passages have ``least_words`` words or more. Words are what white space separates; A-Z equal a-z.
-    A passage that a document repeats inside itself is matched where it comes first. Documents without
-    id or text hold none. Rows that repeat an id count as one document.
+    A passage that a document
+    repeats is matched where it comes first. Documents without id or text hold none. Rows that repeat an id
+    count as one document.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.where("id is not null and text is not null")
-    known = _seeded(rows, None).groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    known = staged(known.where("low < high").select("seed", "low"), "shared-seeds")
-    found = staged(_seeded(rows, key_filter(known, "seed")), "seeds")
-    held = found.join(known, "seed")
-    first = held.where("id = low").select("seed", F.col("id").alias("other"), F.col("at").alias("to"), F.col("near").alias("there"))
-    first = first.dropDuplicates(["seed"])
-    extended = F.pandas_udf(_extended, "back int, ahead int")
-    matches = found.join(first, "seed").where("id <> other")
-    matches = matches.select("id", "other", "at", "to", extended("near", "there").alias("run")).select(
-        "id", "other", "at", "to", "run.*")
+    known = staged(_first_holders(_sown(rows)), "shared-seeds")
+    matches = _sown(rows, key_filter(known, "seed")).join(known, "seed").where("id <> other")
     kind = rows.schema["id"].dataType.simpleString()
 
     def chained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for group in _groups(batches, ["id", "other"]):
-            columns = (group[c].to_numpy() for c in ("at", "to", "back", "ahead"))
-            out += [(group["id"].iloc[0], group["other"].iloc[0], *p) for p in _passages(*columns, least_words, similarity)]
+            pair = group["id"].iloc[0], group["other"].iloc[0]
+            out += [(*pair, *r) for r in _regions(group["at"].to_numpy(), group["to"].to_numpy(), least_words)]
             if len(out) > 10_000:
-                yield pd.DataFrame(out, columns=names)
+                yield pd.DataFrame(out, columns=bounds)
                 out = []
-        yield pd.DataFrame(out, columns=names)
-
-    names = [id_col, "other_id", "start_word", "end_word", "other_start", "other_end", "similarity"]
-    return matches.repartition("id", "other").sortWithinPartitions("id", "other", "at").mapInPandas(
-        chained, f"`{id_col}` {kind}, other_id {kind}, start_word int, end_word int, other_start int, other_end int, "
-                 "similarity double")
+        yield pd.DataFrame(out, columns=bounds)
+
+    bounds = ["id", "other", "begin", "end", "aim", "until", "low", "high"]
+    regions = matches.select("id", "other", "at", "to").repartition("id", "other").sortWithinPartitions("id", "other")
+    regions = regions.mapInPandas(chained, f"id {kind}, other {kind}, begin int, end int, aim int, until int, low int, high int")
+    marks = staged(_marks(rows), "marks")
+    regions = staged(regions, "regions").join(marks, "id").select(
+        "id", "other", "begin", "aim", "until", "low", "high", F.expr("substring(marks, 2 * begin + 1, 2 * (end - begin))").alias("here"))
+    regions = regions.join(marks.withColumnRenamed("id", "other"), "other").select(
+        "id", "other", "begin", "aim", "low", "high", "here", F.expr("substring(marks, 2 * aim + 1, 2 * (until - aim))").alias("there"))
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for one, other, begin, aim, low, high, here, there in batch.itertuples(index=False):
+                a, b = np.frombuffer(here, "<u2"), np.frombuffer(there, "<u2")
+                out += [(one, other, begin + s, begin + e, aim + t, aim + u, share) for s, e, t, u, share in
+                        aligned(a, b, low, high, least_words, similarity)]
+            yield pd.DataFrame(out, columns=names)
+
+    def covering(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _groups(batches, names[:2]):
+            yield _covering(group)
+
+    names = ["id", "other_id", "start_word", "end_word", "other_start", "other_end", "similarity"]
+    schema = (f"id {kind}, other_id {kind}, start_word int, end_word int, other_start int, other_end int, "
+              "similarity double")
+    found = regions.mapInPandas(compared, schema).repartition("id", "other_id").sortWithinPartitions("id", "other_id")
+    return found.mapInPandas(covering, schema).withColumnRenamed("id", id_col)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

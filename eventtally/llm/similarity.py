@@ -118,9 +118,9 @@ def key_filter(values: DataFrame, column: str) -> np.ndarray:
     """A bitmap of the column's values by their leading bits: a fixed size, whatever their number."""
     bits = values.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("bit"))
     words = (bits.groupBy(F.expr("cast(bit div 64 as int)").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow())
     out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    out[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 

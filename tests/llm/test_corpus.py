@@ -209,6 +209,18 @@ def test_shared_passages_are_found_and_cut(spark):
     assert passages.shared_passages(empty(spark)).collect() == []
 
 
+@pytest.mark.parametrize("every", [5, 8, 10])
+def test_shared_passages_are_found_after_evenly_spread_edits(spark, every):
+    rng, rows = random.Random(every), []
+    for k in range(20):
+        words = [f"w{rng.randrange(5000)}" for _ in range(100)]
+        edited = ["edited" if n % every == every // 2 else w for n, w in enumerate(words)]
+        rows += [(k, " ".join(words), "s", "r", 1), (100 + k, f"{prose(rng, 60, 9000)} {' '.join(edited)}", "s", "r", 1)]
+    found = passages.shared_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(100 + k, k) for k in range(20)}
+    assert all(r.end_word - r.start_word > 90 and r.similarity >= 0.8 for r in found)
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     scorer = quality.train(table)
