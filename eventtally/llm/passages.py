@@ -2,7 +2,9 @@
 
 Every document is sown with seeds: a few words spread over a stretch of text, picked by their hashes,
 so that edits between them leave the seed as it is. A seed that several documents hold is matched with
-its first holder only, so a passage in n documents costs n matches. What lies around matched words is then aligned word by word.
+its first holder only, so a passage in n documents costs n matches. Where all seeds are shared, whole
+runs as long as a passage are matched with their own first holders too, for the first holders of the
+seeds may each hold only a part. What lies around matched words is then aligned word by word.
 """
 
 from __future__ import annotations
@@ -46,12 +48,31 @@ def seeds(words: np.ndarray) -> np.ndarray:
     return mix(found)
 
 
-def _sown(docs: DataFrame, keep: np.ndarray | None = None) -> DataFrame:
-    """``seed``, ``id`` and first position ``at`` of the seeds, as far as ``keep`` holds them."""
-    shared = docs.sparkSession.sparkContext.broadcast(keep)
+def _runs(words: np.ndarray, shared: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the runs of ``size`` words in which all seeds are ``shared``."""
+    if len(words) < size:
+        return words[:0], np.zeros(0, dtype=np.int64)
+    alone = np.concatenate([[0], np.cumsum(~shared)])
+    inside = max(0, size - SPAN + 1)
+    at = np.flatnonzero(alone[inside:][:len(words) - size + 1] == alone[:len(words) - size + 1])
+    if not len(at):
+        return words[:0], at
+    # Hashes of 2, 4, 8... words make up those of longer runs.
+    level, width = mix(words), 1
+    while 2 * width <= size:
+        level, width = mix(level[:-width] * TURN + level[width:]), 2 * width
+    return mix(level[at] * np.uint64(0xD6E8FEB86659FD93) + level[at + size - width]), at
+
+
+def _sown(docs: DataFrame, least_words: int, seeded: np.ndarray | None = None, keep: np.ndarray | None = None) -> DataFrame:
+    """``seed``, ``id`` and ``at`` of the seeds; given the shared ones as ``seeded``, of the long runs.
+
+    With ``keep``, both are returned as far as it holds them. Only the first position counts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((seeded, keep))
 
     def sow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keep = shared.value
+        seeded, keep = shared.value
         for batch in batches:
             first = 0
             for texts in text_batches(batch["text"]):
@@ -60,6 +81,10 @@ def _sown(docs: DataFrame, keep: np.ndarray | None = None) -> DataFrame:
                     words = word_hashes(text)
                     found = seeds(words)
                     at = np.arange(len(found))
+                    if seeded is not None:
+                        runs, starts = _runs(words, passes(seeded, found), least_words)
+                        found, at = (runs, starts) if keep is None else (
+                            np.concatenate([found, runs]), np.concatenate([at, starts]))
                     found, chosen = np.unique(found, return_index=True)
                     if keep is not None:
                         hit = passes(keep, found)
@@ -260,14 +285,16 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``start_word`` and ``end_word`` bound it in the document ``id_col``, ``other_start`` and
     ``other_end`` in ``other_id``, which has the smaller id; ``similarity`` is the share of equal words.
     Passages have ``least_words`` words or more. Words are what white space separates; A-Z equal a-z.
-    A passage that a document
+    Exact passages are always found, edited ones nearly always. A passage that a document
     repeats is matched where it comes first. Documents without id or text hold none. Rows that repeat an id
     count as one document.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.where("id is not null and text is not null")
-    known = staged(_first_holders(_sown(rows)), "shared-seeds")
-    matches = _sown(rows, key_filter(known, "seed")).join(known, "seed").where("id <> other")
+    known = staged(_first_holders(_sown(rows, least_words)), "shared-seeds")
+    seeded = key_filter(known, "seed")
+    known = known.unionAll(staged(_first_holders(_sown(rows, least_words, seeded)), "shared-runs"))
+    matches = _sown(rows, least_words, seeded, key_filter(known, "seed")).join(known, "seed").where("id <> other")
     kind = rows.schema["id"].dataType.simpleString()
 
     def chained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -221,6 +221,17 @@ def test_shared_passages_are_found_after_evenly_spread_edits(spark, every):
     assert all(r.end_word - r.start_word > 90 and r.similarity >= 0.8 for r in found)
 
 
+def test_shared_passages_are_found_beside_earlier_quotes_of_their_parts(spark):
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(5000)}" for _ in range(80)]
+    parts = [words[:40], words[40:], words, words]
+    short = [f"v{rng.randrange(5000)}" for _ in range(50)]
+    parts += [short[:48], short[2:], short, short]
+    rows = [(k, f"{prose(rng, 30, 9000)} {' '.join(p)} {prose(rng, 30, 9000)}", "s", "r", 1) for k, p in enumerate(parts, 1)]
+    found = passages.shared_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(4, 3), (8, 7)} <= {(r.doc_id, r.other_id) for r in found}
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     scorer = quality.train(table)
