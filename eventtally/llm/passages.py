@@ -67,7 +67,7 @@ def _runs(words: np.ndarray, shared: np.ndarray, size: int) -> tuple[np.ndarray,
 def _sown(docs: DataFrame, least_words: int, seeded: np.ndarray | None = None, keep: np.ndarray | None = None) -> DataFrame:
     """``seed``, ``id`` and ``at`` of the seeds; given the shared ones as ``seeded``, of the long runs.
 
-    With ``keep``, both are returned as far as it holds them. Only the first position counts.
+    With ``keep``, both are returned as far as it holds them, at every position; else only the first.
     """
     shared = docs.sparkSession.sparkContext.broadcast((seeded, keep))
 
@@ -85,10 +85,11 @@ def _sown(docs: DataFrame, least_words: int, seeded: np.ndarray | None = None, k
                         runs, starts = _runs(words, passes(seeded, found), least_words)
                         found, at = (runs, starts) if keep is None else (
                             np.concatenate([found, runs]), np.concatenate([at, starts]))
-                    found, chosen = np.unique(found, return_index=True)
-                    if keep is not None:
-                        hit = passes(keep, found)
-                        found, chosen = found[hit], chosen[hit]
+                    if keep is None:
+                        found, chosen = np.unique(found, return_index=True)
+                    else:
+                        chosen = np.flatnonzero(passes(keep, found))
+                        found = found[chosen]
                     hashes.append(found)
                     places.append(at[chosen])
                     sizes.append(len(found))
@@ -285,9 +286,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``start_word`` and ``end_word`` bound it in the document ``id_col``, ``other_start`` and
     ``other_end`` in ``other_id``, which has the smaller id; ``similarity`` is the share of equal words.
     Passages have ``least_words`` words or more. Words are what white space separates; A-Z equal a-z.
-    Exact passages are always found, edited ones nearly always. A passage that a document
-    repeats is matched where it comes first. Documents without id or text hold none. Rows that repeat an id
-    count as one document.
+    Exact passages are always found, edited ones nearly always. Each place where a document repeats a
+    passage has its own row. Documents without id or text hold none. Rows that repeat an id count as one
+    document.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.where("id is not null and text is not null")

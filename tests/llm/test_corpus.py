@@ -232,6 +232,17 @@ def test_shared_passages_are_found_beside_earlier_quotes_of_their_parts(spark):
     assert {(4, 3), (8, 7)} <= {(r.doc_id, r.other_id) for r in found}
 
 
+def test_every_copy_of_a_passage_is_cut(spark):
+    rng = random.Random(6)
+    passage, between = prose(rng, 70, 5000), prose(rng, 30, 9000)
+    rows = [(1, passage, "s", "r", 1), (2, f"start {passage} {between} {passage} end", "s", "r", 1),
+            (3, "la li lu " * 100, "s", "r", 1), (4, "la li lu " * 300, "s", "r", 1)]
+    df = spark.createDataFrame(rows, DOCS)
+    texts = {r.doc_id: r.text for r in passages.without_passages(df, passages.shared_passages(df)).collect()}
+    assert texts[2].split() == ["start", *between.split(), "end"]
+    assert texts[4] == ""
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     scorer = quality.train(table)
