@@ -9,6 +9,7 @@ from datetime import datetime
 
 import pytest
 
+import corpus_pipeline
 from eventtally.llm import (bpe, components, decontamination, extraction, host_rules, language, passages, quality,
                             sharding, similarity, warc)
 
@@ -243,6 +244,18 @@ def test_every_copy_of_a_passage_is_cut(spark):
     assert texts[4] == ""
 
 
+def test_rows_with_repeated_or_missing_ids_are_told_apart(spark):
+    rng = random.Random(8)
+    same, near, clean, passage = (prose(rng, 120, 5000) for _ in range(4))
+    rows = [(1, near), (2, f"{near} more"), (2, clean), (3, same), (3, same), (None, same),
+            (4, f"{passage} {prose(rng, 200, 9000)}"), (4, f"{prose(rng, 200, 9000)} {passage}")]
+    df = spark.createDataFrame([(k, t, len(t)) for k, t in rows], "doc_id long, text string, n_chars int")
+    kept = corpus_pipeline.keep_one_of_similar(spark, df, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[0], *rows[2:4], *rows[6:]])
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
+    assert sum(passage in r.text for r in cut) == 1 and len(cut) == 5
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     scorer = quality.train(table)
