@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from eventtally.llm.tables import unpacked
 
-#: Comments, elements whose content is no text, and tags. A missing end takes the rest of the page.
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head|svg|textarea|select|iframe)\b"
-                   r".*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*>",
+#: Comments, elements whose content is no text, and tags. A missing end takes the rest of the page, except
+#: that a title ends with its head. The end tag of head may be left out, so only what it holds is skipped.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|select|iframe)\b"
+                   r".*?(?:</\1\s*>|\Z)|<title\b(?:(?:(?!<title\b).)*?</title\s*>|.*?(?=</head\b|<body\b|\Z))|<(/?)([a-z][a-z0-9]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*>",
                    re.I | re.S)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr br".split())

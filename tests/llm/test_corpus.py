@@ -149,6 +149,14 @@ def test_main_text_leaves_out_page_furniture():
     assert [extraction.main_text(p, tree) for p in (None, "", "<p>", "<!-- open")] == [""] * 4
 
 
+def test_main_text_follows_a_head_without_end_tag():
+    tree = extraction.train(extraction.labelled_blocks())
+    article = "A long enough sentence about rivers and the towns beside them. " * 5
+    for head in ("<head><title>T</title>", "<head><title>T</head>", "<head><title>The <body> tag</title></head>"):
+        page = f"<html>{head}<body><article><p>{article}</p><p>{article}</p></article><svg><title>x</title></svg></body>"
+        assert extraction.main_text(page, tree) == "\n".join([article.strip()] * 2)
+
+
 def test_language_is_found_on_held_out_texts(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.train(table.where("doc_id % 3 <> 1"))
