@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import bpe, decontamination, extraction, host_rules, language, passages, quality, sharding, similarity, warc
+from eventtally.llm import (bpe, clusters, decontamination, extraction, host_rules, language, passages, quality, sharding,
+                            similarity, warc)
 from eventtally.llm.tables import table
 from eventtally.session import new_work_dir
 
@@ -93,3 +94,10 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     scored = quality.score(docs, quality.train(docs))
     return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts every embedding in one of 8 clusters, with digests of the final centroids."""
+    found = clusters.cluster(table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
