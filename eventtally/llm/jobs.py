@@ -11,11 +11,11 @@ import os
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import (bpe, clusters, decontamination, extraction, host_rules, language, passages, quality, sharding,
-                            similarity, warc)
+from eventtally.llm import (bpe, clusters, decontamination, extraction, host_rules, language, passages, private_data,
+                            quality, sharding, similarity, warc)
 from eventtally.llm.tables import table
 from eventtally.session import new_work_dir
 
@@ -101,3 +101,16 @@ def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = clusters.cluster(table(spark, data_dir, "embeddings"))
     digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
     return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what strict patterns find, and all spans."""
+    found = private_data.personal_data(table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    strict = F.filter("spans", lambda s: s["strict"])
+    counts = [F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+              for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -102,7 +102,7 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(_features(text, figures(text)) @ self.weights, -50, 50))))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> np.ndarray:
+def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> np.ndarray:
     """Logistic regression on soft labels by accelerated gradient steps."""
     w = ahead = np.zeros(x.shape[1], dtype=np.float32)
     y, step = y.astype(np.float32), np.float32(4 / (np.square(x).sum(axis=1).max() + penalty))
@@ -156,7 +156,7 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = 3000, seed: int
     got = got.sort_values(["draw", "features"], ignore_index=True)
     if got.empty:
         return Scorer(np.zeros((1 << BITS) + len(FIGURES) + 1))
-    return Scorer(_fit(np.stack([np.frombuffer(f, np.float32) for f in got["features"]]), got["good"].to_numpy()))
+    return Scorer(fit(np.stack([np.frombuffer(f, np.float32) for f in got["features"]]), got["good"].to_numpy()))
 
 
 def score(docs: DataFrame, scorer: Scorer, text_col: str = "text") -> DataFrame:
