@@ -15,13 +15,13 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventtally.llm.bpe import text_batches
 from eventtally.llm.similarity import key_filter, passes
 from eventtally.llm.tables import packed, staged, unpacked
-from eventtally.llm.words import mix, word_hashes
+from eventtally.llm.words import mix, words_of_all
 
 #: Words per seed, and how many neighbouring words each of them but the first is picked from.
 PICKED, CHOICE = 5, 6
@@ -32,12 +32,22 @@ SPAN = 1 + (PICKED - 1) * CHOICE
 GAP_COST = 0.5
 #: Where so many words in a row are equal, shorter runs elsewhere that hold some of them are chance.
 SURE = 16
+#: Shifts between two texts count only if so many words in a row agree somewhere.
+FEW = 3
+#: Seeds computed at a time.
+STRIDE = 8192
+#: Seeds are told apart by this many bits beyond those that choose their cell.
+LOW_BITS = 40
+#: Seeds a task gathers before it sends them on.
+GATHERED = 2_000_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def seeds(words: np.ndarray) -> np.ndarray:
     """A hash of the seed that starts at each word."""
     count = len(words) - SPAN + 1
+    if count > STRIDE:  # short stretches stay in the processor's cache
+        return np.concatenate([seeds(words[at:at + STRIDE + SPAN - 1]) for at in range(0, count, STRIDE)])
     if count <= 0:
         return words[:0]
     found = mix(words[:count])
@@ -64,62 +74,96 @@ def _runs(words: np.ndarray, shared: np.ndarray, size: int) -> tuple[np.ndarray,
     return mix(level[at] * np.uint64(0xD6E8FEB86659FD93) + level[at + size - width]), at
 
 
-def _sown(docs: DataFrame, least_words: int, seeded: np.ndarray | None = None, keep: np.ndarray | None = None) -> DataFrame:
-    """``seed``, ``id`` and ``at`` of the seeds; given the shared ones as ``seeded``, of the long runs.
+def _seeds_of_all(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and seeds of all texts in a row, and where the words of each text end.
 
-    With ``keep``, both are returned as far as it holds them, at every position; else only the first.
+    Seeds that reach over the end of their text are zero.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((seeded, keep))
+    words, ends = words_of_all(texts)
+    found = np.concatenate([seeds(words), np.zeros(min(len(words), SPAN - 1), dtype=np.uint64)])
+    for k in range(1, SPAN):
+        at = ends - k
+        found[at[(at >= 0) & (at >= np.append(0, ends[:-1]))]] = 0
+    return words, found, ends
 
-    def sow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seeded, keep = shared.value
+
+def _shared_seeds(docs: DataFrame) -> DataFrame:
+    """The leading bits of seeds that several documents hold, as ``seed``; a few others slip in.
+
+    Seeds travel sorted and packed, five bytes each. A cell holds those that start with the same bits;
+    the number of cells grows with the texts, so that one fits a task many times over.
+    """
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    bits = min(max(4, (size >> 24).bit_length()), 64 - LOW_BITS)
+    spare = np.uint64(64 - LOW_BITS - bits)
+    low = np.dtype([("high", "<u4"), ("low", "u1")])
+
+    def packed_cells(parts: list[np.ndarray]) -> pd.DataFrame:
+        found = np.sort(np.concatenate(parts)) >> spare
+        found = np.concatenate([found[:2], found[2:][found[2:] != found[:-2]]])  # two of a kind are enough
+        cells = found >> np.uint64(LOW_BITS)
+        first = np.flatnonzero(np.diff(cells, prepend=np.uint64(1 << bits)))
+        rest = np.empty(len(found), dtype=low)
+        rest["high"], rest["low"] = (found >> np.uint64(8)) & np.uint64(0xFFFFFFFF), found & np.uint64(255)
+        return pd.DataFrame({"cell": cells[first].astype(np.int64), "seeds": [x.tobytes() for x in np.split(rest, first[1:])]})
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = []
+        for batch in batches:
+            for texts in text_batches(batch["text"]):
+                _, found, ends = _seeds_of_all(texts)
+                parts += [own[own != 0] for own in map(np.unique, np.split(found, ends[:-1]))]
+                if sum(map(len, parts)) > GATHERED:
+                    yield packed_cells(parts)
+                    parts = []
+        if sum(map(len, parts)):
+            yield packed_cells(parts)
+
+    def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _groups(batches, ["cell"]):
+            rest = np.frombuffer(b"".join(group["seeds"]), dtype=low)
+            found = np.sort(rest["high"].astype(np.uint64) << np.uint64(8) | rest["low"])
+            found = np.unique(found[1:][found[1:] == found[:-1]]) | np.uint64(int(group["cell"].iloc[0]) << LOW_BITS)
+            yield pd.DataFrame({"seed": (found << spare).view(np.int64)})
+
+    cells = docs.select("text").mapInPandas(gather, "cell long, seeds binary").repartition(1 << bits, "cell")
+    return cells.sortWithinPartitions("cell").mapInPandas(repeated, "seed long")
+
+
+def _sightings(docs: DataFrame, least_words: int, shared: np.ndarray) -> DataFrame:
+    """Per document with shared seeds: ``id``, two bytes of each word's hash as ``marks``, and ``seen``.
+
+    ``seen`` has the hash and place of each shared seed, and of each run of ``least_words`` words in which
+    all seeds are shared.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(shared)
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             first = 0
             for texts in text_batches(batch["text"]):
-                hashes, places, sizes = [], [], []
-                for text in texts:
-                    words = word_hashes(text)
-                    found = seeds(words)
-                    at = np.arange(len(found))
-                    if seeded is not None:
-                        runs, starts = _runs(words, passes(seeded, found), least_words)
-                        found, at = (runs, starts) if keep is None else (
-                            np.concatenate([found, runs]), np.concatenate([at, starts]))
-                    if keep is None:
-                        found, chosen = np.unique(found, return_index=True)
-                    else:
-                        chosen = np.flatnonzero(passes(keep, found))
-                        found = found[chosen]
-                    hashes.append(found)
-                    places.append(at[chosen])
-                    sizes.append(len(found))
-                ids = batch["id"].iloc[first:first + len(texts)]
+                words, found, ends = _seeds_of_all(texts)
+                hit = passes(shared.value, found) & (found != 0)
+                rows = []
+                for k, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
+                    at = np.flatnonzero(hit[start:end])
+                    if len(at):
+                        runs, begins = _runs(words[start:end], hit[start:end - SPAN + 1], least_words)
+                        rows.append((batch["id"].iloc[first + k], words[start:end].astype("<u2").tobytes(),
+                                     np.concatenate([found[start:end][at], runs]).view(np.int64), np.concatenate([at, begins])))
                 first += len(texts)
-                if sum(sizes):
-                    yield pd.DataFrame({"seed": np.concatenate(hashes).view(np.int64), "id": ids.repeat(sizes).array,
-                                        "at": np.concatenate(places)})
+                yield pd.DataFrame(rows, columns=["id", "marks", "seeds", "places"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(sow, f"seed long, id {kind}, at int")
+    return docs.mapInPandas(look, f"id {kind}, marks binary, seeds array<long>, places array<int>")
 
 
-def _first_holders(sown: DataFrame) -> DataFrame:
+def _first_holders(seen: DataFrame) -> DataFrame:
     """``seed``, its first holder ``other`` and the place ``to`` there, of seeds in several documents."""
-    held = sown.groupBy("seed").agg(F.min("id").alias("other"), F.max("id").alias("last"), F.min_by("at", "id").alias("to"))
+    held = seen.groupBy("seed").agg(F.min("id").alias("other"), F.max("id").alias("last"), F.min_by("at", "id").alias("to"))
     return held.where("other < last").select("seed", "other", "to")
 
 
-def _marks(docs: DataFrame) -> DataFrame:
-    """``id`` and ``marks``, two bytes of each word's hash; repeated texts of an id once."""
-
-    @F.pandas_udf("binary")
-    def mark(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_hashes(t).astype("<u2").tobytes() for t in texts], dtype=object)
-
-    marked = docs.select("id", mark("text").alias("marks"))
-    return marked.groupBy("id").agg(F.collect_set("marks").alias("marks")).select("id", F.explode("marks").alias("marks"))
-
-
 def chains(at: list[int], to: list[int], size: list[int]) -> list[list[int]]:
     """Collinear chains of matches (``size`` words at ``at`` and ``to``), best first, none sharing a match.
 
@@ -220,7 +264,9 @@ def _equal_runs(a: np.ndarray, b: np.ndarray, low: int, high: int,
         reached = np.maximum.accumulate(np.where(size >= least, at + size, 0))
         return at + size <= np.concatenate([[0], reached[:-1]])
 
-    keep = ~(within(least_words) | within(SURE) & (size < SURE))
+    # Where texts agree by more than chance, they do so for a few words in a row.
+    agreeing = np.isin(shift, np.unique(shift[size >= FEW]))
+    keep = agreeing & ~(within(least_words) | within(SURE) & (size < SURE))
     return at[keep], (at + shift)[keep], size[keep]
 
 
@@ -251,18 +297,16 @@ def aligned(a: np.ndarray, b: np.ndarray, low: int, high: int, least_words: int,
             k += 1
 
 
-def _covering(found: pd.DataFrame) -> pd.DataFrame:
-    """The passages of one pair of documents without those whose words others of them hold."""
-    found = found.sort_values(["start_word", "end_word"], ascending=[True, False], kind="stable")
-    starts, ends = found["start_word"].tolist(), found["end_word"].tolist()
-    kept: list[int] = []
-    for k in range(len(found)):
-        if kept and ends[k] <= ends[kept[-1]]:
+def _covering(found: list[tuple]) -> list[tuple]:
+    """The passages (start, end, ...) of a pair of documents without those whose words others of them hold."""
+    kept: list[tuple] = []
+    for one in sorted(found, key=lambda p: (p[0], -p[1])):
+        if kept and one[1] <= kept[-1][1]:
             continue
-        while len(kept) > 1 and starts[k] <= ends[kept[-2]]:
+        while len(kept) > 1 and one[0] <= kept[-2][1]:
             kept.pop()
-        kept.append(k)
-    return found.iloc[kept]
+        kept.append(one)
+    return kept
 
 
 def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -292,49 +336,45 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.where("id is not null and text is not null")
-    known = staged(_first_holders(_sown(rows, least_words)), "shared-seeds")
-    seeded = key_filter(known, "seed")
-    known = known.unionAll(staged(_first_holders(_sown(rows, least_words, seeded)), "shared-runs"))
-    matches = _sown(rows, least_words, seeded, key_filter(known, "seed")).join(known, "seed").where("id <> other")
-    kind = rows.schema["id"].dataType.simpleString()
+    shared = key_filter(staged(_shared_seeds(rows), "shared-seeds"), "seed")
+    sightings = staged(_sightings(rows, least_words, shared), "sightings")
+    seen = sightings.select("id", F.explode(F.arrays_zip("seeds", "places")).alias("seen")).select(
+        F.col("seen.seeds").alias("seed"), "id", F.col("seen.places").alias("at"))
+    # One row per pair of documents, each match in one number.
+    matches = seen.join(staged(_first_holders(seen), "first-holders"), "seed").where("id <> other").groupBy("id", "other").agg(
+        F.collect_list(F.expr("shiftleft(cast(at as long), 32) + to")).alias("matches"))
 
     def chained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = []
-        for group in _groups(batches, ["id", "other"]):
-            pair = group["id"].iloc[0], group["other"].iloc[0]
-            out += [(*pair, *r) for r in _regions(group["at"].to_numpy(), group["to"].to_numpy(), least_words)]
-            if len(out) > 10_000:
-                yield pd.DataFrame(out, columns=bounds)
-                out = []
-        yield pd.DataFrame(out, columns=bounds)
-
-    bounds = ["id", "other", "begin", "end", "aim", "until", "low", "high"]
-    regions = matches.select("id", "other", "at", "to").repartition("id", "other").sortWithinPartitions("id", "other")
-    regions = regions.mapInPandas(chained, f"id {kind}, other {kind}, begin int, end int, aim int, until int, low int, high int")
-    marks = staged(_marks(rows), "marks")
-    regions = staged(regions, "regions").join(marks, "id").select(
-        "id", "other", "begin", "aim", "until", "low", "high", F.expr("substring(marks, 2 * begin + 1, 2 * (end - begin))").alias("here"))
-    regions = regions.join(marks.withColumnRenamed("id", "other"), "other").select(
-        "id", "other", "begin", "aim", "low", "high", "here", F.expr("substring(marks, 2 * aim + 1, 2 * (until - aim))").alias("there"))
+        for batch in batches:
+            regions = [list(_regions(m >> 32, m & 0xFFFFFFFF, least_words)) for m in batch["matches"]]
+            yield batch[["id", "other"]].assign(regions=pd.Series(regions, index=batch.index, dtype=object))
+
+    kind = rows.schema["id"].dataType.simpleString()
+    regions = staged(matches.mapInPandas(chained, f"id {kind}, other {kind}, regions array<struct<"
+                                         "begin:int,end:int,aim:int,until:int,low:int,high:int>>"), "regions")
+    marks = sightings.groupBy("id").agg(F.collect_set("marks").alias("marks")).select("id", F.explode("marks").alias("marks"))
+
+    def cut(start: str, end: str) -> Column:
+        return F.expr(f"transform(regions, r -> substring(marks, 2 * r.{start} + 1, 2 * (r.{end} - r.{start})))")
+
+    regions = regions.join(marks, "id").select("id", "other", "regions", cut("begin", "end").alias("here"))
+    regions = regions.join(marks.withColumnRenamed("id", "other"), "other").select("id", "other", "regions", "here", cut("aim", "until").alias("there"))
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for one, other, begin, aim, low, high, here, there in batch.itertuples(index=False):
-                a, b = np.frombuffer(here, "<u2"), np.frombuffer(there, "<u2")
-                out += [(one, other, begin + s, begin + e, aim + t, aim + u, share) for s, e, t, u, share in
-                        aligned(a, b, low, high, least_words, similarity)]
-            yield pd.DataFrame(out, columns=names)
-
-    def covering(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _groups(batches, names[:2]):
-            yield _covering(group)
-
-    names = ["id", "other_id", "start_word", "end_word", "other_start", "other_end", "similarity"]
-    schema = (f"id {kind}, other_id {kind}, start_word int, end_word int, other_start int, other_end int, "
-              "similarity double")
-    found = regions.mapInPandas(compared, schema).repartition("id", "other_id").sortWithinPartitions("id", "other_id")
-    return found.mapInPandas(covering, schema).withColumnRenamed("id", id_col)
+            for one, other, regions, here, there in batch.itertuples(index=False):
+                found = []
+                for r, a, b in zip(regions, here, there):
+                    begin, aim = r["begin"], r["aim"]
+                    passages = aligned(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"), r["low"], r["high"], least_words, similarity)
+                    found += [(begin + s, begin + e, aim + t, aim + u, share) for s, e, t, u, share in passages]
+                out += [(one, other, *p) for p in _covering(found)]
+            yield pd.DataFrame(out, columns=["id", "other_id", "start_word", "end_word", "other_start", "other_end", "similarity"])
+
+    found = regions.mapInPandas(compared, f"id {kind}, other_id {kind}, start_word int, end_word int, other_start int, "
+                                          "other_end int, similarity double")
+    return found.withColumnRenamed("id", id_col)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

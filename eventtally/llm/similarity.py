@@ -22,8 +22,8 @@ from eventtally.llm.components import components
 from eventtally.llm.tables import staged
 from eventtally.llm.words import mix, shingle_hashes, word_hashes
 
-#: Bits of the filters that keep rows without a counterpart out of the shuffles: 8 MB each.
-FILTER_BITS = 26
+#: Size of the filters that keep rows without a counterpart out of the shuffles: 8 to 32 MB each.
+FILTER_BITS, MOST_BITS = 26, 28
 
 
 @dataclass(frozen=True)
@@ -109,24 +109,23 @@ def _segment_keys(sets: list[np.ndarray], own: np.ndarray, bands: Bands) -> tupl
     return np.concatenate(keys).view(np.int64), np.concatenate(places)
 
 
-def _bit(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bits = values.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return bits >> np.uint64(6), bits & np.uint64(63)
-
-
 def key_filter(values: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of the column's values by their leading bits: a fixed size, whatever their number."""
-    bits = values.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("bit"))
+    """A bitmap of the column's values by their leading bits.
+
+    It has 16 bits or more per value, but never over ``MOST_BITS``; beyond that it lets more others pass.
+    """
+    size = min(max(FILTER_BITS, (16 * values.count()).bit_length()), MOST_BITS)
+    bits = values.select(F.shiftrightunsigned(column, 64 - size).alias("bit"))
     words = (bits.groupBy(F.expr("cast(bit div 64 as int)").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow())
-    out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    out = np.zeros(1 << (size - 6), dtype=np.uint64)
     out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 
 def passes(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
-    word, bit = _bit(values)
-    return (bitmap[word] >> bit & np.uint64(1)).astype(bool)
+    bits = values.view(np.uint64) >> np.uint64(64 - len(bitmap).bit_length() - 5)
+    return (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _sets(texts: list[str], shingle: int) -> list[np.ndarray]:
