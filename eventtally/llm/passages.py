@@ -4,12 +4,14 @@ Every document is sown with seeds: a few words spread over a stretch of text, pi
 so that edits between them leave the seed as it is. A seed that several documents hold is matched with
 its first holder only, so a passage in n documents costs n matches. Where all seeds are shared, whole
 runs as long as a passage are matched with their own first holders too, for the first holders of the
-seeds may each hold only a part. What lies around matched words is then aligned word by word.
+seeds may each hold only a part. What lies around matched words is then aligned word by word. Copies
+of a whole text are told by its digest; only what they share with other texts is searched for.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from eventtally.llm.bpe import text_batches
 from eventtally.llm.similarity import key_filter, passes
 from eventtally.llm.tables import packed, staged, unpacked
-from eventtally.llm.words import mix, words_of_all
+from eventtally.llm.words import mix, word_hashes, words_of_all
 
 #: Words per seed, and how many neighbouring words each of them but the first is picked from.
 PICKED, CHOICE = 5, 6
@@ -36,8 +38,6 @@ SURE = 16
 FEW = 3
 #: Seeds computed at a time.
 STRIDE = 8192
-#: Seeds are told apart by this many bits beyond those that choose their cell.
-LOW_BITS = 40
 #: Seeds a task gathers before it sends them on.
 GATHERED = 2_000_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,43 +87,62 @@ def _seeds_of_all(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return words, found, ends
 
 
+#: A seed as it travels: the bits after those that choose its cell, and a mark of its text.
+PACKED = np.dtype([("seed", "<u4"), ("text", "<u2")])
+
+
+def _told_apart(found: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different seeds in order, each with the least and the greatest mark of its texts."""
+    order = np.argsort(found)
+    found, texts = found[order], texts[order]
+    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    return found[first], np.minimum.reduceat(texts, first), np.maximum.reduceat(texts, first)
+
+
 def _shared_seeds(docs: DataFrame) -> DataFrame:
-    """The leading bits of seeds that several documents hold, as ``seed``; a few others slip in.
+    """The leading bits of seeds that different texts hold, as ``seed``; a few others slip in.
 
-    Seeds travel sorted and packed, five bytes each. A cell holds those that start with the same bits;
-    the number of cells grows with the texts, so that one fits a task many times over.
+    Seeds travel sorted and packed. A cell holds those that start with the same bits; the number of
+    cells grows with the texts, so that one fits a task many times over. Of two texts with the same
+    16-bit mark alone, one pair in 65,536, the common seeds are overlooked.
     """
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    bits = min(max(4, (size >> 24).bit_length()), 64 - LOW_BITS)
-    spare = np.uint64(64 - LOW_BITS - bits)
-    low = np.dtype([("high", "<u4"), ("low", "u1")])
-
-    def packed_cells(parts: list[np.ndarray]) -> pd.DataFrame:
-        found = np.sort(np.concatenate(parts)) >> spare
-        found = np.concatenate([found[:2], found[2:][found[2:] != found[:-2]]])  # two of a kind are enough
-        cells = found >> np.uint64(LOW_BITS)
+    bits = min(max(4, (size >> 24).bit_length()), 32)
+    spare = np.uint64(32 - bits)
+
+    def packed_cells(parts: list[np.ndarray], marks: list[int]) -> pd.DataFrame:
+        found, least, most = _told_apart(np.concatenate(parts) >> spare, np.repeat(np.array(marks, "<u2"), [len(p) for p in parts]))
+        several = least != most
+        found, texts = np.concatenate([found, found[several]]), np.concatenate([least, most[several]])
+        order = np.argsort(found, kind="stable")
+        rows = np.empty(len(found), dtype=PACKED)
+        rows["seed"], rows["text"] = found[order] & np.uint64(0xFFFFFFFF), texts[order]
+        cells = found[order] >> np.uint64(32)
         first = np.flatnonzero(np.diff(cells, prepend=np.uint64(1 << bits)))
-        rest = np.empty(len(found), dtype=low)
-        rest["high"], rest["low"] = (found >> np.uint64(8)) & np.uint64(0xFFFFFFFF), found & np.uint64(255)
-        return pd.DataFrame({"cell": cells[first].astype(np.int64), "seeds": [x.tobytes() for x in np.split(rest, first[1:])]})
+        return pd.DataFrame({"cell": cells[first].astype(np.int64), "seeds": [x.tobytes() for x in np.split(rows, first[1:])]})
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
+        parts, marks, size = [], [], 0
         for batch in batches:
             for texts in text_batches(batch["text"]):
                 _, found, ends = _seeds_of_all(texts)
-                parts += [own[own != 0] for own in map(np.unique, np.split(found, ends[:-1]))]
-                if sum(map(len, parts)) > GATHERED:
-                    yield packed_cells(parts)
-                    parts = []
-        if sum(map(len, parts)):
-            yield packed_cells(parts)
+                for text, own in zip(texts, np.split(found, ends[:-1])):
+                    own = np.unique(own[own != 0])
+                    if len(own):
+                        parts.append(own)
+                        marks.append(zlib.crc32(text.encode("utf-8", "surrogatepass")) & 0xFFFF)
+                        size += len(own)
+                if size > GATHERED:
+                    yield packed_cells(parts, marks)
+                    parts, marks, size = [], [], 0
+        if parts:
+            yield packed_cells(parts, marks)
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, ["cell"]):
-            rest = np.frombuffer(b"".join(group["seeds"]), dtype=low)
-            found = np.sort(rest["high"].astype(np.uint64) << np.uint64(8) | rest["low"])
-            found = np.unique(found[1:][found[1:] == found[:-1]]) | np.uint64(int(group["cell"].iloc[0]) << LOW_BITS)
+            rows = np.frombuffer(b"".join(group["seeds"]), dtype=PACKED)
+            found, least, most = _told_apart(rows["seed"], rows["text"])
+            found = found[least != most].astype(np.uint64) | np.uint64(int(group["cell"].iloc[0]) << 32)
             yield pd.DataFrame({"seed": (found << spare).view(np.int64)})
 
     cells = docs.select("text").mapInPandas(gather, "cell long, seeds binary").repartition(1 << bits, "cell")
@@ -131,10 +150,9 @@ def _shared_seeds(docs: DataFrame) -> DataFrame:
 
 
 def _sightings(docs: DataFrame, least_words: int, shared: np.ndarray) -> DataFrame:
-    """Per document with shared seeds: ``id``, two bytes of each word's hash as ``marks``, and ``seen``.
+    """``id``, and hash and place of each shared seed in its text, as ``seeds`` and ``places``.
 
-    ``seen`` has the hash and place of each shared seed, and of each run of ``least_words`` words in which
-    all seeds are shared.
+    Runs of ``least_words`` words in which all seeds are shared are among them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(shared)
 
@@ -149,13 +167,34 @@ def _sightings(docs: DataFrame, least_words: int, shared: np.ndarray) -> DataFra
                     at = np.flatnonzero(hit[start:end])
                     if len(at):
                         runs, begins = _runs(words[start:end], hit[start:end - SPAN + 1], least_words)
-                        rows.append((batch["id"].iloc[first + k], words[start:end].astype("<u2").tobytes(),
-                                     np.concatenate([found[start:end][at], runs]).view(np.int64), np.concatenate([at, begins])))
+                        rows.append((batch["id"].iloc[first + k], np.concatenate([found[start:end][at], runs]).view(np.int64),
+                                     np.concatenate([at, begins])))
                 first += len(texts)
-                yield pd.DataFrame(rows, columns=["id", "marks", "seeds", "places"])
+                yield pd.DataFrame(rows, columns=["id", "seeds", "places"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInPandas(look, f"id {kind}, seeds array<long>, places array<int>")
+
+
+def _marks(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Two bytes of each word's hash as ``marks``, for documents whose ``name`` passes the filter ``wanted``."""
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[passes(wanted.value, batch["name"].to_numpy())]
+            marks = [word_hashes(t).astype("<u2").tobytes() for t in batch["text"]]
+            yield batch[["id", "digest"]].assign(marks=pd.Series(marks, index=batch.index, dtype=object))
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(look, f"id {kind}, marks binary, seeds array<long>, places array<int>")
+    return docs.select("id", "digest", "text", F.xxhash64("id").alias("name")).mapInPandas(mark, f"id {kind}, digest string, marks binary")
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """``id``, ``other`` and ``digest`` of documents whose whole text the document ``other`` has too."""
+    texts = docs.select("id", "digest")
+    groups = texts.groupBy("digest").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last")
+    return texts.join(groups.drop("last"), "digest").where("id <> other").select("id", "other", "digest").distinct()
 
 
 def _first_holders(seen: DataFrame) -> DataFrame:
@@ -336,6 +375,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.where("id is not null and text is not null")
+    rows = rows.withColumn("digest", F.md5("text"))
+    copies = staged(_copies(rows), "copies")
+    rows, digests = rows.drop("digest"), rows
     shared = key_filter(staged(_shared_seeds(rows), "shared-seeds"), "seed")
     sightings = staged(_sightings(rows, least_words, shared), "sightings")
     seen = sightings.select("id", F.explode(F.arrays_zip("seeds", "places")).alias("seen")).select(
@@ -343,6 +385,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One row per pair of documents, each match in one number.
     matches = seen.join(staged(_first_holders(seen), "first-holders"), "seed").where("id <> other").groupBy("id", "other").agg(
         F.collect_list(F.expr("shiftleft(cast(at as long), 32) + to")).alias("matches"))
+    matches = matches.join(copies, ["id", "other"], "left_anti")
 
     def chained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -352,7 +395,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = rows.schema["id"].dataType.simpleString()
     regions = staged(matches.mapInPandas(chained, f"id {kind}, other {kind}, regions array<struct<"
                                          "begin:int,end:int,aim:int,until:int,low:int,high:int>>"), "regions")
-    marks = sightings.groupBy("id").agg(F.collect_set("marks").alias("marks")).select("id", F.explode("marks").alias("marks"))
+    wanted = regions.select("id").union(regions.select("other")).union(copies.select("other")).distinct()
+    documents = staged(_marks(digests, key_filter(wanted.select(F.xxhash64("id").alias("name")), "name")), "marks")
+    marks = documents.groupBy("id").agg(F.collect_set("marks").alias("marks")).select("id", F.explode("marks").alias("marks"))
 
     def cut(start: str, end: str) -> Column:
         return F.expr(f"transform(regions, r -> substring(marks, 2 * r.{start} + 1, 2 * (r.{end} - r.{start})))")
@@ -374,7 +419,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = regions.mapInPandas(compared, f"id {kind}, other_id {kind}, start_word int, end_word int, other_start int, "
                                           "other_end int, similarity double")
-    return found.withColumnRenamed("id", id_col)
+    size = F.expr("cast(length(marks) div 2 as int)")
+    whole = copies.join(documents.select(F.col("id").alias("other"), "digest", size.alias("size")).distinct(), ["other", "digest"])
+    whole = whole.where(F.col("size") >= least_words).select(
+        "id", "other", F.lit(0), "size", F.lit(0), "size", F.lit(1.0))
+    return found.union(whole).withColumnRenamed("id", id_col)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
