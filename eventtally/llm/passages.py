@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventtally.llm.bpe import text_batches
-from eventtally.llm.similarity import key_filter, passes
+from eventtally.llm.shared_values import key_filter, passes, shared_values
 from eventtally.llm.tables import packed, staged, unpacked
 from eventtally.llm.words import mix, word_hashes, words_of_all
 
@@ -38,8 +38,6 @@ SURE = 16
 FEW = 3
 #: Seeds computed at a time.
 STRIDE = 8192
-#: Seeds a task gathers before it sends them on.
-GATHERED = 2_000_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -87,66 +85,19 @@ def _seeds_of_all(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return words, found, ends
 
 
-#: A seed as it travels: the bits after those that choose its cell, and a mark of its text.
-PACKED = np.dtype([("seed", "<u4"), ("text", "<u2")])
-
-
-def _told_apart(found: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different seeds in order, each with the least and the greatest mark of its texts."""
-    order = np.argsort(found)
-    found, texts = found[order], texts[order]
-    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-    return found[first], np.minimum.reduceat(texts, first), np.maximum.reduceat(texts, first)
-
-
 def _shared_seeds(docs: DataFrame) -> DataFrame:
-    """The leading bits of seeds that different texts hold, as ``seed``; a few others slip in.
-
-    Seeds travel sorted and packed. A cell holds those that start with the same bits; the number of
-    cells grows with the texts, so that one fits a task many times over. Of two texts with the same
-    16-bit mark alone, one pair in 65,536, the common seeds are overlooked.
-    """
+    """The leading bits of seeds that different texts hold, as ``seed``; a few others slip in."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    bits = min(max(4, (size >> 24).bit_length()), 32)
-    spare = np.uint64(32 - bits)
-
-    def packed_cells(parts: list[np.ndarray], marks: list[int]) -> pd.DataFrame:
-        found, least, most = _told_apart(np.concatenate(parts) >> spare, np.repeat(np.array(marks, "<u2"), [len(p) for p in parts]))
-        several = least != most
-        found, texts = np.concatenate([found, found[several]]), np.concatenate([least, most[several]])
-        order = np.argsort(found, kind="stable")
-        rows = np.empty(len(found), dtype=PACKED)
-        rows["seed"], rows["text"] = found[order] & np.uint64(0xFFFFFFFF), texts[order]
-        cells = found[order] >> np.uint64(32)
-        first = np.flatnonzero(np.diff(cells, prepend=np.uint64(1 << bits)))
-        return pd.DataFrame({"cell": cells[first].astype(np.int64), "seeds": [x.tobytes() for x in np.split(rows, first[1:])]})
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, marks, size = [], [], 0
+
+    def sown(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for texts in text_batches(batch["text"]):
                 _, found, ends = _seeds_of_all(texts)
-                for text, own in zip(texts, np.split(found, ends[:-1])):
-                    own = np.unique(own[own != 0])
-                    if len(own):
-                        parts.append(own)
-                        marks.append(zlib.crc32(text.encode("utf-8", "surrogatepass")) & 0xFFFF)
-                        size += len(own)
-                if size > GATHERED:
-                    yield packed_cells(parts, marks)
-                    parts, marks, size = [], [], 0
-        if parts:
-            yield packed_cells(parts, marks)
-
-    def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _groups(batches, ["cell"]):
-            rows = np.frombuffer(b"".join(group["seeds"]), dtype=PACKED)
-            found, least, most = _told_apart(rows["seed"], rows["text"])
-            found = found[least != most].astype(np.uint64) | np.uint64(int(group["cell"].iloc[0]) << 32)
-            yield pd.DataFrame({"seed": (found << spare).view(np.int64)})
-
-    cells = docs.select("text").mapInPandas(gather, "cell long, seeds binary").repartition(1 << bits, "cell")
-    return cells.sortWithinPartitions("cell").mapInPandas(repeated, "seed long")
+                parts = [np.unique(own[own != 0]) for own in np.split(found, ends[:-1])]
+                names = np.array([zlib.crc32(t.encode("utf-8", "surrogatepass")) for t in texts])
+                yield np.concatenate(parts), np.repeat(names, [len(p) for p in parts])
+
+    return shared_values(docs.select("text"), sown, size).withColumnRenamed("value", "seed")
 
 
 def _sightings(docs: DataFrame, least_words: int, shared: np.ndarray) -> DataFrame:
@@ -348,20 +299,6 @@ def _covering(found: list[tuple]) -> list[tuple]:
     return kept
 
 
-def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Neighbouring rows with equal keys, also across batches."""
-    rest = None
-    for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        new = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy()
-        edges = [*np.flatnonzero(new).tolist(), len(batch)]
-        for low, high in zip(edges[:-2], edges[1:-1]):
-            yield batch.iloc[low:high]
-        rest = batch.iloc[edges[-2]:] if len(batch) else None
-    if rest is not None and len(rest):
-        yield rest
-
-
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50,
                     similarity: float = 0.8) -> DataFrame:
     """One row per passage of a document that an earlier document holds too.

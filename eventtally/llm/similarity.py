@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 
 from eventtally.llm.bpe import text_batches
 from eventtally.llm.components import components
+from eventtally.llm.shared_values import key_filter, passes, shared_values
 from eventtally.llm.tables import staged
 from eventtally.llm.words import mix, shingle_hashes, word_hashes
 
-#: Size of the filters that keep rows without a counterpart out of the shuffles: 8 to 32 MB each.
-FILTER_BITS, MOST_BITS = 26, 28
-
-
 @dataclass(frozen=True)
 class Band:
     """Similar sets of the band differ in at most ``errors`` shingles and are cut into ``segments``."""
@@ -109,28 +106,20 @@ def _segment_keys(sets: list[np.ndarray], own: np.ndarray, bands: Bands) -> tupl
     return np.concatenate(keys).view(np.int64), np.concatenate(places)
 
 
-def key_filter(values: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of the column's values by their leading bits.
-
-    It has 16 bits or more per value, but never over ``MOST_BITS``; beyond that it lets more others pass.
-    """
-    size = min(max(FILTER_BITS, (16 * values.count()).bit_length()), MOST_BITS)
-    bits = values.select(F.shiftrightunsigned(column, 64 - size).alias("bit"))
-    words = (bits.groupBy(F.expr("cast(bit div 64 as int)").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow())
-    out = np.zeros(1 << (size - 6), dtype=np.uint64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return out
+def _sets(texts: list[str], shingle: int) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    return [np.unique(shingle_hashes(word_hashes(t), shingle)) for t in texts]
 
 
-def passes(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
-    bits = values.view(np.uint64) >> np.uint64(64 - len(bitmap).bit_length() - 5)
-    return (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _small(shingles: np.ndarray) -> bytes:
+    """The leading 40 bits of each shingle's hash, enough to tell those of two texts apart."""
+    return (shingles >> np.uint64(32)).astype("<u4").tobytes() + (shingles >> np.uint64(24)).astype("u1").tobytes()
 
 
-def _sets(texts: list[str], shingle: int) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text."""
-    return [np.unique(shingle_hashes(word_hashes(t), shingle)) for t in texts]
+def _large(packed: bytes) -> np.ndarray:
+    count = len(packed) // 5
+    high, low = np.frombuffer(packed, "<u4", count), np.frombuffer(packed, "u1", count, 4 * count)
+    return high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64) << np.uint64(24)
 
 
 def _names(sets: list[np.ndarray]) -> np.ndarray:
@@ -139,29 +128,38 @@ def _names(sets: list[np.ndarray]) -> np.ndarray:
     return mix(sums).view(np.int64)
 
 
-def _index(docs: DataFrame, shingle: int, percent: int, keep: np.ndarray | None = None) -> DataFrame:
-    """``key`` and ``node`` (the set's hash) of every distinct set, once per task; ``keep`` filters keys."""
-    shared = docs.sparkSession.sparkContext.broadcast(keep)
-
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands, seen = Bands(percent), set()
-        for batch in batches:
-            for texts in text_batches(batch["text"]):
-                sets = [s for s in _sets(texts, shingle) if len(s)]
-                names = _names(sets)
-                fresh = [k for k, name in enumerate(names.tolist()) if not (name in seen or seen.add(name))]
-                if len(seen) > 1_000_000:
-                    seen.clear()
-                if not fresh:
-                    continue
+def _keyed(batches: Iterator[pd.DataFrame], shingle: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index keys and the names of their sets, for the distinct sets of a task."""
+    bands, seen = Bands(percent), set()
+    for batch in batches:
+        for texts in text_batches(batch["text"]):
+            sets = [s for s in _sets(texts, shingle) if len(s)]
+            names = _names(sets)
+            fresh = [k for k, name in enumerate(names.tolist()) if not (name in seen or seen.add(name))]
+            if len(seen) > 1_000_000:
+                seen.clear()
+            if fresh:
                 sets, names = [sets[k] for k in fresh], names[fresh]
                 keys, places = _segment_keys(sets, np.array([bands.of(len(s)) for s in sets]), bands)
-                if shared.value is not None:
-                    hit = passes(shared.value, keys)
-                    keys, places = keys[hit], places[hit]
-                yield pd.DataFrame({"key": keys, "node": names[places]})
+                yield keys, names[places]
 
-    return docs.select("text").mapInPandas(keyed, "key long, node long")
+
+def _shared_keys(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The leading bits of keys that different sets have, as ``key``; a few others slip in."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return shared_values(docs.select("text"), lambda batches: _keyed(batches, shingle, percent), size).withColumnRenamed("value", "key")
+
+
+def _index(docs: DataFrame, shingle: int, percent: int, keep: np.ndarray) -> DataFrame:
+    """``key`` and ``node`` (the set's name) of every distinct set, as far as the key passes ``keep``."""
+    shared = docs.sparkSession.sparkContext.broadcast(keep)
+
+    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for keys, names in _keyed(batches, shingle, percent):
+            hit = passes(shared.value, keys)
+            yield pd.DataFrame({"key": keys[hit], "node": names[hit]})
+
+    return docs.select("text").mapInPandas(kept, "key long, node long")
 
 
 def _described(docs: DataFrame, shingle: int, wanted: np.ndarray) -> DataFrame:
@@ -182,7 +180,7 @@ def _described(docs: DataFrame, shingle: int, wanted: np.ndarray) -> DataFrame:
                         seen.add(name)
                     nodes.append(name if len(grams) else None)
                     sizes.append(len(grams))
-                    kept.append(grams.tobytes() if first else None)
+                    kept.append(_small(grams) if first else None)
                 if len(seen) > 1_000_000:
                     seen.clear()
             yield pd.DataFrame({"node": pd.array(nodes, "Int64"), "n_shingles": sizes, "grams": kept})
@@ -190,29 +188,8 @@ def _described(docs: DataFrame, shingle: int, wanted: np.ndarray) -> DataFrame:
     return docs.select("id", describe("text").alias("set")).select("id", "set.*")
 
 
-def _with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The shingles of both ends of the pairs ``a``, ``b``, as ``one`` and ``other``."""
-    return (pairs.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("one")), "a")
-            .join(sets.select(F.col("row").alias("b"), F.col("grams").alias("other")), "b"))
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of rows whose sets are similar enough."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch["one"], batch["other"]):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(other) - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    return _with_grams(pairs, sets).select("a", "b", "one", "other").mapInPandas(compare, "a long, b long")
-
-
-def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For rows ``a`` and their centre ``b``: the shingles ``unlike`` that only one of the two has.
+def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For sets ``a`` and their centre ``b``: the shingles ``unlike`` that only one of the two has, and ``linked``.
 
     Those that the centre lacks come first: edits rarely agree in what they add, but often in what they
     remove.
@@ -220,15 +197,18 @@ def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            unlike = []
+            unlike, linked = [], []
             for one, other in zip(batch["one"], batch["other"]):
-                one, other = np.frombuffer(one, np.int64), np.frombuffer(other, np.int64)
-                unlike.append(np.concatenate([np.setdiff1d(one, other, assume_unique=True),
-                                              np.setdiff1d(other, one, assume_unique=True)]))
-            yield batch[["a", "b"]].assign(unlike=pd.Series(unlike, index=batch.index, dtype=object))
-
-    return _with_grams(pairs, sets).select("a", "b", "one", "other").mapInPandas(
-        differ, "a long, b long, unlike array<long>")
+                one, other = _large(one), _large(other)
+                apart = np.concatenate([np.setdiff1d(one, other, assume_unique=True), np.setdiff1d(other, one, assume_unique=True)])
+                both = (len(one) + len(other) - len(apart)) // 2
+                linked.append(100 * both >= percent * (both + len(apart)))
+                unlike.append(_small(apart))
+            yield batch[["a", "b"]].assign(unlike=pd.Series(unlike, index=batch.index, dtype=object), linked=linked)
+
+    both = (pairs.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("one")), "a")
+            .join(sets.select(F.col("row").alias("b"), F.col("grams").alias("other")), "b"))
+    return both.select("a", "b", "one", "other").mapInPandas(differ, "a long, b long, unlike binary, linked boolean")
 
 
 def _linked_apart(apart: DataFrame, percent: int) -> DataFrame:
@@ -238,9 +218,19 @@ def _linked_apart(apart: DataFrame, percent: int) -> DataFrame:
     the two differ in x + y - 2s shingles. That is at most the e errors which their sizes allow, so s is
     x - e or more. Two such sets share one of their first e + 1 differences in any common order.
     """
-    errors = f"{100 - percent} * (n + 100 * n div {percent}) div {100 + percent}"
-    first = apart.select("a", "b", "n", "component", F.size("unlike").alias("x"),
-                         F.posexplode(F.expr(f"slice(unlike, 1, cast({errors} + 1 as int))")).alias("at", "gram"))
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            size = batch["n"].to_numpy()
+            errors = (100 - percent) * (size + 100 * size // percent) // (100 + percent)
+            unlike = [_large(u) for u in batch.pop("unlike")]
+            some = [u[:e + 1].view(np.int64) for u, e in zip(unlike, errors.tolist())]
+            counts = [len(x) for x in some]
+            rows = batch.assign(x=[len(u) for u in unlike]).loc[batch.index.repeat(counts)]
+            yield rows.assign(at=np.concatenate([np.arange(c) for c in counts]), gram=np.concatenate(some))
+
+    first = apart.select("a", "b", "n", "component", "unlike").mapInPandas(
+        spread, "a long, b long, n long, component long, x int, at int, gram long")
     others = first.select("b", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("x").alias("y"),
                           F.col("component").alias("other"), F.col("at").alias("to"))
     # From their first common difference on, both must have enough left to make up for the rest.
@@ -252,7 +242,7 @@ def _linked_apart(apart: DataFrame, percent: int) -> DataFrame:
 
     @F.pandas_udf("long")
     def differing(one: pd.Series, two: pd.Series) -> pd.Series:
-        return pd.Series([len(np.setxor1d(x, y, assume_unique=True)) for x, y in zip(one, two)], dtype="int64")
+        return pd.Series([len(np.setxor1d(_large(x), _large(y), assume_unique=True)) for x, y in zip(one, two)], dtype="int64")
 
     found = both.select("a", F.col("c").alias("b"), (F.col("n") + F.col("m")).alias("sizes"),
                         differing("one", "two").alias("differing"))
@@ -276,10 +266,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if percent < 80:
         raise ValueError("the index needs a similarity of 80 percent or more")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    keys = _index(rows, shingle, percent).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    keys = staged(keys.where("low < high").select("key"), "shared-keys")
-    found = _index(rows, shingle, percent, key_filter(keys, "key")).join(keys, "key").distinct()
-    found = staged(found, "index")
+    keys = staged(_shared_keys(rows, shingle, percent), "shared-keys")
+    found = staged(_index(rows, shingle, percent, key_filter(keys, "key")).distinct(), "candidates")
+    several = found.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    found = staged(found.join(several.select("key"), "key"), "index")
     sets = staged(_described(rows, shingle, key_filter(found, "node"))
                   .withColumn("row", F.monotonically_increasing_id()), "sets")
     # One row stands for all copies of a set.
@@ -292,15 +282,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     centre = members.join(weight, "row").groupBy("key").agg(F.max(F.struct("weight", "row")).getField("row").alias("centre"))
     members = staged(members.join(centre, "key"), "centres")
     spokes = members.where("row <> centre").select(F.col("row").alias("a"), F.col("centre").alias("b")).distinct()
-    links = staged(_linked(spokes, sets, percent), "links")
+    differences = staged(_differences(spokes, sets, percent), "differences")
+    links = differences.where("linked").select("a", "b")
     placed = members.join(components(links).withColumnRenamed("node", "row"), "row", "left")
     placed = placed.withColumn("component", F.coalesce("component", "row"))
     # Sets outside each other's component can only be similar if they differ from the centre alike.
-    split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    split = placed.join(split.where("least < most").select("key"), "key")
-    split = staged(split.where("row <> centre").select("row", "centre", "n", "component").distinct(), "split")
-    split = split.withColumnsRenamed({"row": "a", "centre": "b"})
-    apart = staged(_differences(split.select("a", "b"), sets).join(split, ["a", "b"]), "differences")
+    around = placed.where("row <> centre")
+    split = around.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    split = around.join(split.where("least < most").select("key"), "key")
+    split = staged(split.select("row", "centre", "n", "component").distinct(), "split")
+    apart = differences.drop("linked").join(split.withColumnsRenamed({"row": "a", "centre": "b"}), ["a", "b"])
     links = links.unionAll(_linked_apart(apart, percent))
     return _named(sets, first, components(links), id_col)
 
