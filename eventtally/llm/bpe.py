@@ -43,7 +43,7 @@ BELOW = 0x250
 #: Pieces of more bytes than this are merged with a heap: one merge a round would take too many rounds.
 LONGEST_ROW = 128
 #: Distinct pieces remembered per task.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 NONE = np.iinfo(np.int32).max
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: Size of the filters that keep rows without a counterpart out of the shuffles: 8 to 32 MB each.
 FILTER_BITS, MOST_BITS = 26, 28
 #: Values a task gathers before it sends them on.
-GATHERED = 2_000_000
+GATHERED = 500_000
 #: A value as it travels: the bits after those that choose its cell, and 24 bits of its owner's name.
 PACKED = np.dtype([("value", "<u4"), ("owner", "<u2"), ("more", "u1")])
 
@@ -68,7 +68,7 @@ def shared_values(rows: DataFrame, values: Callable[[Iterator[pd.DataFrame]], It
     several. What only two owners share is overlooked if 24 bits of their names agree, in one of 16
     million pairs.
     """
-    bits = min(max(4, (size >> 24).bit_length()), 32)
+    bits = min(max(4, (size >> 22).bit_length()), 32)
     spare = np.uint64(32 - bits)
 
     def packed_cells(parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
