@@ -149,3 +149,21 @@ def ledger_consistency(stage: str, ledger_ids: DataFrame, store: DataFrame) -> D
     return t.select(F.lit(stage).alias("stage"), n.cast("bigint").alias("ledger_ids"), "events",
                     F.col("buckets").alias("rollup_rows"), "value").withColumn(
         "consistent", F.col("ledger_ids") == F.col("events"))
+
+
+def differing_rows(before: DataFrame, after: DataFrame, amount: str | None = None, rel_tol: float = 1e-6) -> DataFrame:
+    """One row: how many rows two results have, and how many of them have no equal in the other.
+
+    The column ``amount`` may differ by ``rel_tol`` of its size, or of 1 if that is more. The other columns
+    have to be equal and tell the rows of a result apart.
+    """
+    exact = [c for c in before.columns if c != amount]
+
+    def one(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(*exact).alias("row"), (F.col(amount) if amount else F.lit(0.0)).alias(name), F.lit(1).alias(f"in_{name}"))
+
+    both = one(before, "old").join(one(after, "new").withColumnRenamed("row", "other"), F.col("row").eqNullSafe(F.col("other")), "full")
+    far = F.abs(F.col("old") - F.col("new")) > rel_tol * F.greatest(F.lit(1.0), F.abs("old"))
+    differing = F.when(F.col("in_old").isNull() | F.col("in_new").isNull(), 1).when(far, 2).otherwise(0)
+    return both.agg(F.count("in_old").alias("rows_before"), F.count("in_new").alias("rows_after"),
+                    F.coalesce(F.sum(differing), F.lit(0)).cast("bigint").alias("differing")).withColumn("same", F.col("differing") == 0)

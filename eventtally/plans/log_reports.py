@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventtally.functions.time import bucket_text, minute_of, parse_time
 from eventtally.operators import approx, reports
+from eventtally.plans.store_jobs import aggregate_log
 from eventtally.plans.views import COUNTED_CTES, DECODED_CTES, STORE_CTES, counted, decoded, store, tables
+from eventtally.session import new_work_dir
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +107,16 @@ SELECT coalesce(s.bucket, n.bucket) AS bucket, coalesce(s.type, n.type) AS type,
 FROM store s FULL OUTER JOIN naive n ON s.bucket = n.bucket AND s.type = n.type"""
 
 
-def exactness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the log with the store the exact job builds; drift 0 and passed."""
+def exactness_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Reconcile the log with the store under ``root``; drift 0 and passed if each id counted once.
+
+    Without ``root`` the log is first applied to a new store.
+    """
     t = tables(spark, data_dir)
-    return reports.exactness_audit(decoded(t), t.ledger, t.rollups, store(t))
+    if root is None:
+        root = new_work_dir(spark, "audit")
+        aggregate_log(spark, data_dir, root)
+    return reports.exactness_audit(decoded(t), t.ledger, t.rollups, store(t, root))
 
 
 EXACTNESS_AUDIT_SQL = "WITH " + STORE_CTES + """,

@@ -3,21 +3,23 @@ merge and compact rollups, reset, backfill, check consistency and export."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventtally.operators import reports
+from eventtally.operators import reads, reports
 from eventtally.operators.dedupe import claim_new_events as claim
+from eventtally.operators.messages import decode_messages
 from eventtally.plans import ingest_jobs
 from eventtally.plans.store import CommitStore, new_commit_id
 from eventtally.plans.store_reads import export_rows
-from eventtally.plans.views import COUNTED_CTES, STORE_CTES, counted, decoded, new_rollups, store, tables
+from eventtally.plans.views import AS_OF_CTE, COUNTED_CTES, STORE_CTES, decoded, latest_append, new_rollups, open_store, store, tables
 from eventtally.session import new_work_dir
 
-
-def open_store(spark: SparkSession, t, root: str | None = None, name: str = "store") -> CommitStore:
-    """A store under ``root`` (default: a fresh folder under the shared folder), resumed
-    from the data folder's ledger and rollups."""
-    return CommitStore(spark, root or new_work_dir(spark, name), base_ledger=t.ledger, base_rollups=t.rollups)
+#: What the store needs of a decoded log event.
+LOG_EVENT = ("event_id", "timestamp", "partition", "offset", "type", "value", "occurred_text")
 
 
 def apply_log(s: CommitStore, log_events: DataFrame, commit_id: str | None = None):
@@ -26,17 +28,20 @@ def apply_log(s: CommitStore, log_events: DataFrame, commit_id: str | None = Non
     Without a commit id every call is a commit of its own, so a log that has grown is applied
     again; the ledger keeps its earlier events from counting twice.
     """
-    return s.apply(commit_id or new_commit_id("log"), log_events.select("event_id", "timestamp", "partition", "offset", "type", "value",
-                                                "occurred_text"))
+    return s.apply(commit_id or new_commit_id("log"), log_events.select(*LOG_EVENT))
 
 
 def claim_new_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The log's first copies whose ids the ledger lacks; their ids are appended to the ledger."""
+    """The log's first copies whose ids the ledger lacks; their ids are appended to the ledger.
+
+    Times aren't read, so an event with an unreadable one is claimed too. With the same ``root`` a
+    second run finds only what the log gained since.
+    """
     t = tables(spark, data_dir)
     s = open_store(spark, t, root, "claim")
-    apply_log(s, decoded(t))
-    return claim(decoded(t), t.ledger).select("event_id", "partition", "offset", "tenant_id", "type", "value",
-                                              "occurred_text")
+    new = claim(decoded(t), s.pinned().ledger())
+    s.remember(new_commit_id("claim"), new)
+    return new.select("event_id", "partition", "offset", "tenant_id", "type", "value", "occurred_text")
 
 
 CLAIM_NEW_EVENTS_SQL = "WITH " + COUNTED_CTES + """
@@ -118,13 +123,17 @@ SELECT bucket, type, CAST(sum(count) AS BIGINT) AS count, sum(total) AS total
 FROM (SELECT * FROM store UNION ALL SELECT * FROM added) GROUP BY bucket, type""")
 
 
-def store_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger ids against rollup events, before and after the log is applied."""
+def store_consistency(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ledger ids against rollup events of the store under ``root``, before and after it took in the log.
+
+    Without ``root`` the log is first applied to a new store.
+    """
     t = tables(spark, data_dir)
-    before = reports.ledger_consistency("before", t.ledger, t.rollups)
-    after_ids = t.ledger.select("event_id").unionByName(counted(t).select("event_id"))
-    after = reports.ledger_consistency("after", after_ids, store(t))
-    return before.unionByName(after)
+    s = open_store(spark, t, root, "consistency")
+    if root is None:
+        apply_log(s, decoded(t))
+    return reports.ledger_consistency("before", t.ledger, t.rollups).unionByName(
+        reports.ledger_consistency("after", s.ledger(), s.rollups()))
 
 
 STORE_CONSISTENCY_SQL = "WITH " + STORE_CTES + """
@@ -180,3 +189,72 @@ def write_rollups_jdbc(spark: SparkSession, rows: DataFrame, url: str, table: st
         raise
     finally:
         conn.close()
+
+
+def daily_aggregation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the log to one lasting store, one run per UTC day of arrival, and report every run.
+
+    The store keeps how far it has read each log partition, and a run reads on from there, up to the end
+    of its day. Running a day again changes nothing and reports the same counts.
+    """
+    t = tables(spark, data_dir)
+    s = open_store(spark, t, root, "daily")
+    day = F.to_date("timestamp")
+    days = [r["day"] for r in t.log.where("value is not null").select(day.alias("day")).distinct().orderBy("day").collect()]
+    runs = []
+    for date in days:
+        name = f"day-{date}"
+        done = s.result(name)
+        if done is None:
+            log = t.log.where(F.col("timestamp") < F.lit(str(date + timedelta(days=1))).cast("timestamp")).join(F.broadcast(s.offsets()), "partition", "left").where(
+                "offset >= coalesce(next_offset, 0)").drop("next_offset")
+            reached = log.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+            done = s.apply(name, decode_messages(log).select(*LOG_EVENT), offsets=reached)
+        total = reads.totals(s.until(name).rollups()).first()
+        runs.append((date, done.inserted + done.duplicates, done.inserted, done.duplicates, *total))
+    return spark.createDataFrame(runs, "day date, messages bigint, inserted bigint, duplicates bigint, events bigint, "
+                                       "value double, buckets bigint")
+
+
+DAILY_AGGREGATION_SQL = "WITH " + STORE_CTES + """,
+days AS (SELECT CAST(ts AS DATE) AS day, count(*) AS messages FROM decoded GROUP BY ALL),
+fresh AS (SELECT CAST(ts AS DATE) AS day, make_timestamp((epoch_us(occurred_at) // 60000000) * 60000000) AS bucket, type, value
+          FROM counted),
+rows AS (SELECT day, bucket, type, count(*) AS count, sum(value) AS total FROM fresh GROUP BY ALL
+         UNION ALL SELECT DATE '0001-01-01', bucket, type, count, total FROM old_rollups)
+SELECT d.day, d.messages, (SELECT count(*) FROM fresh f WHERE f.day = d.day) AS inserted,
+       d.messages - (SELECT count(*) FROM fresh f WHERE f.day = d.day) AS duplicates,
+       CAST(sum(r.count) AS BIGINT) AS events, sum(r.total) AS value, count(DISTINCT (r.bucket, r.type)) AS buckets
+FROM days d JOIN rows r ON r.day <= d.day GROUP BY d.day, d.messages"""
+
+
+def compact_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the store's rollups and ledger by one snapshot each, and compare every read before and after.
+
+    Without ``root`` the store is a new one that took in the log day by day.
+    """
+    t = tables(spark, data_dir)
+    if root is None:
+        root = new_work_dir(spark, "compact")
+        daily_aggregation(spark, data_dir, root)
+    s = open_store(spark, t, root)
+    before = s.pinned()
+    s.compact(new_commit_id("compact"))
+    after, compared = s.pinned(), []
+    for name, read in (("rollups", lambda x: x.rollups()), ("ledger", lambda x: x.ledger()),
+                       ("timeseries", lambda x: reads.timeseries(x.rollups(), latest_append(t))),
+                       ("top_types", lambda x: reads.top_types(x.rollups())), ("totals", lambda x: reads.totals(x.rollups()))):
+        amount = {"ledger": None, "totals": "value"}.get(name, "total")
+        compared.append(reports.differing_rows(read(before), read(after), amount).select(F.lit(name).alias("read"), "*"))
+    return reduce(DataFrame.unionByName, compared)
+
+
+COMPACT_STORE_SQL = "WITH " + STORE_CTES + ", " + AS_OF_CTE + """,
+sizes AS (
+  SELECT 'rollups' AS read, count(*) AS n FROM store
+  UNION ALL SELECT 'ledger', (SELECT count(*) FROM processed_events) + (SELECT count(*) FROM counted)
+  UNION ALL SELECT 'timeseries', count(*) FROM store, as_of WHERE bucket >= t - INTERVAL 60 MINUTE
+  UNION ALL SELECT 'top_types', least(8, count(DISTINCT type)) FROM store
+  UNION ALL SELECT 'totals', 1
+)
+SELECT read, n AS rows_before, n AS rows_after, CAST(0 AS BIGINT) AS differing, true AS same FROM sizes"""

@@ -1,6 +1,9 @@
 """Reads of the store after the whole log: time series, top types, totals, the per-minute
 series and the dashboard built on them. Each job reads a data folder and returns a
-DataFrame; each has DuckDB reference SQL beside it."""
+DataFrame; each has DuckDB reference SQL beside it.
+
+With ``root`` a job reads the store that was written there, and only the folders of its visible commits.
+Without it, the job derives the same rows from the log."""
 
 from __future__ import annotations
 
@@ -17,11 +20,11 @@ SNAPSHOT_MINUTES = 30
 SNAPSHOT_TOP = 8
 
 
-def timeseries_api(spark: SparkSession, data_dir: str, minutes=None, as_of=None) -> DataFrame:
+def timeseries_api(spark: SparkSession, data_dir: str, minutes=None, as_of=None, root: str | None = None) -> DataFrame:
     """Store rows of the last ``minutes`` (default 60) before ``as_of`` (default: newest append)."""
     t = tables(spark, data_dir)
     ref = F.lit(as_of).cast("timestamp") if as_of is not None else latest_append(t)
-    return reads.timeseries(store(t), ref, minutes)
+    return reads.timeseries(store(t, root), ref, minutes)
 
 
 TIMESERIES_API_SQL = "WITH " + STORE_CTES + ", " + AS_OF_CTE + """
@@ -29,9 +32,9 @@ SELECT bucket, type, count, total FROM store, as_of
 WHERE bucket >= t - INTERVAL 60 MINUTE ORDER BY bucket, type"""
 
 
-def top_types_api(spark: SparkSession, data_dir: str, k=None) -> DataFrame:
+def top_types_api(spark: SparkSession, data_dir: str, k=None, root: str | None = None) -> DataFrame:
     """The k (default 8) most frequent types of all time with their value totals."""
-    return reads.top_types(store(tables(spark, data_dir)), k)
+    return reads.top_types(store(tables(spark, data_dir), root), k)
 
 
 TOP_TYPES_API_SQL = "WITH " + STORE_CTES + """
@@ -44,11 +47,11 @@ def _aggregator_lag(t) -> DataFrame:
     return group_lag(t.log, t.commits, AGGREGATOR_GROUP)
 
 
-def totals_api(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_api(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Events, value and rollup rows of the store, with the aggregating consumer's lag."""
     t = tables(spark, data_dir)
     lag = _aggregator_lag(t).scalar()
-    return reads.totals(store(t)).select("events", "value", "buckets", lag.alias("lag"))
+    return reads.totals(store(t, root)).select("events", "value", "buckets", lag.alias("lag"))
 
 
 AGGREGATOR_LAG_CTES = """
@@ -69,8 +72,8 @@ SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS events, coalesce(sum(total), 0
 FROM store"""
 
 
-def events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.events_per_minute(store(tables(spark, data_dir)))
+def events_per_minute(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return series.events_per_minute(store(tables(spark, data_dir), root))
 
 
 SERIES_CTES = STORE_CTES + """,
@@ -81,23 +84,23 @@ completed AS (SELECT s.* FROM series s, shape WHERE s.bucket < shape.newest OR s
 EVENTS_PER_MINUTE_SQL = "WITH " + SERIES_CTES + " SELECT bucket, count FROM series ORDER BY bucket"
 
 
-def current_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.current_minute(series.events_per_minute(store(tables(spark, data_dir))))
+def current_minute(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return series.current_minute(series.events_per_minute(store(tables(spark, data_dir), root)))
 
 
 CURRENT_MINUTE_SQL = "WITH " + SERIES_CTES + """
 SELECT max(bucket) AS bucket, CAST(coalesce(arg_max(count, bucket), 0) AS BIGINT) AS count FROM series"""
 
 
-def completed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.completed_minutes(series.events_per_minute(store(tables(spark, data_dir))))
+def completed_minutes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return series.completed_minutes(series.events_per_minute(store(tables(spark, data_dir), root)))
 
 
 COMPLETED_MINUTES_SQL = "WITH " + SERIES_CTES + " SELECT bucket, count FROM completed ORDER BY bucket"
 
 
-def recent_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.recent_minutes(series.events_per_minute(store(tables(spark, data_dir))))
+def recent_minutes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return series.recent_minutes(series.events_per_minute(store(tables(spark, data_dir), root)))
 
 
 RECENT_MINUTES_SQL = "WITH " + SERIES_CTES + """
@@ -105,16 +108,16 @@ SELECT CAST(row_number() OVER (ORDER BY bucket DESC) AS INTEGER) AS rank, bucket
 FROM completed ORDER BY bucket DESC LIMIT 12"""
 
 
-def series_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.series_peak(series.events_per_minute(store(tables(spark, data_dir))))
+def series_peak(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return series.series_peak(series.events_per_minute(store(tables(spark, data_dir), root)))
 
 
 SERIES_PEAK_SQL = "WITH " + SERIES_CTES + """
 SELECT count(*) AS points, CAST(coalesce(max(count), 0) AS BIGINT) AS peak FROM completed"""
 
 
-def top_type_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.top_type_bars(store(tables(spark, data_dir)), SNAPSHOT_TOP)
+def top_type_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return series.top_type_bars(store(tables(spark, data_dir), root), SNAPSHOT_TOP)
 
 
 TOP_TYPE_BARS_SQL = "WITH " + STORE_CTES + """,
@@ -126,8 +129,8 @@ top AS (
 SELECT rank, type, count, count / greatest(1, max(count) OVER ()) * 100 AS pct FROM top"""
 
 
-def hourly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.hourly_rollups(store(tables(spark, data_dir)))
+def hourly_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return series.hourly_rollups(store(tables(spark, data_dir), root))
 
 
 HOURLY_ROLLUPS_SQL = "WITH " + STORE_CTES + """

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventtally.operators.dedupe import claim_new_events
 from eventtally.operators.messages import decode_messages
 from eventtally.operators.rollups import merge_rollups, minute_rollups
-from eventtally.session import utc
+from eventtally.plans.store import CommitStore
+from eventtally.session import new_work_dir, utc
 from eventtally.sources.tables import Tables
 
 AGGREGATOR_GROUP = "rollup-aggregator"
@@ -31,9 +32,18 @@ def new_rollups(t: Tables) -> DataFrame:
     return minute_rollups(counted(t))
 
 
-def store(t: Tables) -> DataFrame:
-    """The store after the whole log: the earlier rollups plus the counted events."""
-    return merge_rollups(t.rollups, new_rollups(t))
+def open_store(spark: SparkSession, t: Tables, root: str | None = None, name: str = "store") -> CommitStore:
+    """A store under ``root`` (default: a fresh folder under the shared folder), resumed
+    from the data folder's ledger and rollups."""
+    return CommitStore(spark, root or new_work_dir(spark, name), base_ledger=t.ledger, base_rollups=t.rollups)
+
+
+def store(t: Tables, root: str | None = None) -> DataFrame:
+    """The rows of the store written under ``root``.
+
+    Without ``root``, what a store holds after the whole log: the earlier rollups plus the counted events.
+    """
+    return merge_rollups(t.rollups, new_rollups(t)) if root is None else open_store(t.spark, t, root).rollups()
 
 
 def latest_append(t: Tables) -> Column:
