@@ -8,6 +8,8 @@ higher-order functions over the element array, so accepting or refusing needs no
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +24,20 @@ NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 DEFAULT_TENANT = "demo"
 DEFAULT_VALUE = 1.0
 GENERATED_PREFIX = "g"
+#: Random, and made anew in every session.
+CLOSING = uuid.uuid4().hex
 
 
-def _parsed(body: Column) -> Column:
-    """The body as JSON, or null if it isn't one JSON text.
+def _parsed(requests: DataFrame) -> DataFrame:
+    """Adds ``_json``: the body as JSON, or null if it isn't one JSON text.
 
     The parser ignores what follows a complete text. So the body is parsed as the first of two
-    elements, and the second has to be the body's hash.
+    elements, and the second has to be the closing mark, which no body can know.
     """
-    proof = F.sha2(body, 256)
-    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), proof, F.lit('"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == proof, F.try_variant_get(both, "$[0]", "variant"))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{CLOSING}"]')))
+    whole = F.try_variant_get("_both", "$[1]", "string") == CLOSING
+    # Columns of their own keep Spark from parsing again wherever the result is used.
+    return requests.withColumn("_both", both).withColumn("_json", F.when(whole, F.try_variant_get("_both", "$[0]", "variant"))).drop("_both")
 
 
 def _items(v: Column) -> Column:
@@ -84,7 +89,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     array gives none. The text is Spark's rendering of the parsed value, so white space
     and key order do not matter.
     """
-    v = _parsed(F.col("body"))
+    requests, v = _parsed(requests), F.col("_json")
     placeholder = F.array(F.lit(None).cast("variant"))
     items = F.coalesce(_items(v), placeholder)
     exploded = requests.select("request_id", "received_at", v.isNull().alias("_bad"), F.posexplode(items).alias("pos", "e"))
@@ -94,7 +99,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def validate_events(requests: DataFrame) -> DataFrame:
     """Per (request, element position): whether it is valid and the fields at fault."""
-    v = _parsed(F.col("body"))
+    requests, v = _parsed(requests), F.col("_json")
     items = F.coalesce(_items(v), F.array(F.lit(None).cast("variant")))
     exploded = requests.select("request_id", v.isNull().alias("_bad"), F.posexplode(items).alias("pos", "e"))
     issues = F.when(F.col("_bad"), F.array(F.lit("body"))).otherwise(element_issues(F.col("e")))
@@ -109,7 +114,7 @@ def with_decision(requests: DataFrame) -> DataFrame:
     ``ok`` is never null: every rule is coalesced, so a request is either accepted or
     refused and none can vanish between the two outputs.
     """
-    v = _parsed(F.col("body"))
+    requests, v = _parsed(requests), F.col("_json")
     items = _items(v)
     is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
     n = F.coalesce(F.size(items), F.lit(0))
@@ -126,7 +131,8 @@ def with_decision(requests: DataFrame) -> DataFrame:
             .withColumn("_problem", body_problem)
             .withColumn("_detail", element_detail)
             .withColumn("ok", F.col("_problem").isNull() & (F.size("_detail") == 0))
-            .withColumn("accepted", F.when(F.col("ok"), F.size("_items")).otherwise(F.lit(0)).cast("int")))
+            .withColumn("accepted", F.when(F.col("ok"), F.size("_items")).otherwise(F.lit(0)).cast("int"))
+            .drop("_json"))
 
 
 def accept_requests(requests: DataFrame) -> DataFrame:
