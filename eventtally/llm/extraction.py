@@ -22,6 +22,8 @@ from eventtally.llm.tables import unpacked
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|select|iframe)\b"
                    r".*?(?:</\1\s*>|\Z)|<title\b(?:(?:(?!<title\b).)*?</title\s*>|.*?(?=</head\b|<body\b|\Z))|<(/?)([a-z][a-z0-9]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*>",
                    re.I | re.S)
+#: Starts of tags that need a ``>``; comments and elements without text can do without.
+OPENING = re.compile(r"<(?!!--|(?:script|style|template|noscript|svg|textarea|select|iframe|title)\b)", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr br".split())
 CONTAINERS = set("article aside body div dialog footer form header main nav ol section table td ul".split())
@@ -32,6 +34,8 @@ FURNITURE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb bre
                       "cookie cookies consent disclaimer footer header menu modal nav navbar navigation newsletter "
                       "notice notices popup promo promoted related share sidebar social sponsor sponsored subscribe "
                       "toolbar widget".split())
+#: Names such as ``has-sidebar`` or ``no-ads`` tell what lies elsewhere on the page.
+ELSEWHERE = {"has", "is", "no", "with", "without"}
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "article", "furniture")
@@ -82,6 +86,11 @@ LABELLED = """
 7 0.0  4 1.0  80 0.0  0 0  1
 6 0.0  65 0.0  90 0.0  0 0  1
 4 0.0  90 0.0  65 0.0  0 0  1
+50 0.0  0 0.0  55 0.0  0 0  1
+70 0.0  0 0.0  40 0.0  0 0  1
+60 0.1  55 0.0  0 0.0  0 0  1
+35 0.0  45 0.0  0 0.0  0 0  1
+90 0.0  0 0.0  0 0.0  0 0  1
 4 0.0  7 0.0  5 0.0  0 0  0
 3 0.0  2 0.0  9 0.0  0 0  0
 9 0.0  6 0.0  4 0.0  0 0  0
@@ -152,10 +161,14 @@ def _role(tag: str, attributes: str) -> str:
     """``article``, ``furniture`` or neither."""
     if tag in FURNITURE:
         return "furniture"
-    for match in NAMED.finditer(attributes):
-        if FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", (match[1] or match[2] or match[3] or "").lower())):
-            return "furniture"
-    return "article" if tag in ARTICLE else ""
+    if tag in ARTICLE:
+        return "article"
+    for match in NAMED.finditer(attributes) if tag != "body" else ():
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            words = re.split(r"[^a-z]+", name)
+            if words[0] not in ELSEWHERE and FURNITURE_WORDS.intersection(words):
+                return "furniture"
+    return ""
 
 
 def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
@@ -173,7 +186,9 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         parts.clear()
         linked = 0
 
-    for token in TOKEN.finditer(page):
+    # Behind the last ">" no tag ends. Looking for its end again from every "<" would take too long.
+    last = page.rfind(">") + 1
+    for token in TOKEN.finditer(page[:last] + OPENING.sub(" ", page[last:])):
         if token.start() > at:
             parts.append(page[at:token.start()])
             linked += len(parts[-1].split()) if in_link else 0

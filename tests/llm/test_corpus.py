@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -149,6 +150,21 @@ def test_main_text_leaves_out_page_furniture():
     assert [extraction.main_text(p, tree) for p in (None, "", "<p>", "<!-- open")] == [""] * 4
 
 
+def test_main_text_heeds_names_of_the_element_alone():
+    tree = extraction.train(extraction.labelled_blocks())
+    text = " ".join(["A long enough sentence about rivers and the towns beside them."] * 5)
+    for start in ('<body class="post has-sidebar">', '<body><div class="no-ads">', '<body id="header"><main class="widget-free">'):
+        assert extraction.main_text(f"<html>{start}<p>{text}</p><p>{text}</p></html>", tree) == f"{text}\n{text}"
+    assert extraction.main_text(f'<body><div class="sidebar"><p>{text}</p></div><p>{text}</p><p>{text}</p>', tree) == f"{text}\n{text}"
+
+
+def test_unclosed_tags_take_linear_time():
+    tree, start = extraction.train(extraction.labelled_blocks()), time.monotonic()
+    for part in ("<a ", "<", "<p <!x ", "<a href='"):
+        extraction.main_text(part * (1_000_000 // len(part)), tree)
+    assert time.monotonic() - start < 10
+
+
 def test_main_text_follows_a_head_without_end_tag():
     tree = extraction.train(extraction.labelled_blocks())
     article = "A long enough sentence about rivers and the towns beside them. " * 5
