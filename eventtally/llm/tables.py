@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from eventtally.session import new_work_dir
 
 
+#: Texts that a Python worker holds at a time; a few of them can be very long.
+TEXTS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on the session hands Python workers no more than ``TEXTS`` rows at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(now, TEXTS) if now > 0 else TEXTS)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
