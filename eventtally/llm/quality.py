@@ -117,7 +117,8 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = 3000, seed: int
     """Weighs the heuristics on all texts, then fits the scorer to about ``sample`` of them.
 
     Half of the sample comes from texts that are more likely bad than good, if there are as many. Only
-    counts of vote patterns and the sample's features reach the driver. Texts without a visible
+    counts of vote patterns and the sample's features reach the driver. Copies of a text are drawn
+    together and count once in the sample, so a popular text can't fill it. Texts without a visible
     character teach nothing; without any text the scorer gives every text one half.
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.length(F.trim("text")) > 0)
@@ -139,12 +140,13 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = 3000, seed: int
     share = [min(1.0, sample / 2 / max(n, 1)) for n in of_class]
 
     def drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = 3 ** np.arange(base)
+        places, seen = 3 ** np.arange(base), set()
         for batch in batches:
             rows = []
             for text, draw in zip(batch["text"], batch["draw"]):
-                if draw >= max(share) or not text.strip():
+                if draw >= max(share) or draw in seen or not text.strip():
                     continue
+                seen.add(draw)
                 found = figures(text)
                 y = label.get(int(votes(found) @ places), 0.5)
                 if draw < share[y >= 0.5]:
@@ -152,7 +154,7 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = 3000, seed: int
             yield pd.DataFrame(rows, columns=["draw", "good", "features"])
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53)).alias("draw")
-    got = texts.select("text", uniform).mapInPandas(drawn, "draw double, good double, features binary").toPandas()
+    got = texts.select("text", uniform).mapInPandas(drawn, "draw double, good double, features binary").dropDuplicates(["draw"]).toPandas()
     got = got.sort_values(["draw", "features"], ignore_index=True)
     if got.empty:
         return Scorer(np.zeros((1 << BITS) + len(FIGURES) + 1))
