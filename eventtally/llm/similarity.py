@@ -188,65 +188,116 @@ def _described(docs: DataFrame, shingle: int, wanted: np.ndarray) -> DataFrame:
     return docs.select("id", describe("text").alias("set")).select("id", "set.*")
 
 
-def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For sets ``a`` and their centre ``b``: the shingles ``unlike`` that only one of the two has, and ``linked``.
+def _most_errors(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The most shingles in which a set of each size and any similar one can differ."""
+    return (100 - percent) * (sizes + 100 * sizes // percent) // (100 + percent)
 
-    Those that the centre lacks come first: edits rarely agree in what they add, but often in what they
-    remove.
+
+def _bitmap(packed: bytes) -> bytes:
+    """A bitmap of a set's shingles with 4 to 8 bits for each; about a sixth of all others pass it too."""
+    size = max(6, (4 * len(packed) // 5).bit_length())
+    bits = np.zeros(1 << size, dtype=bool)
+    bits[_large(packed) >> np.uint64(64 - size)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _parities(packed: bytes) -> bytes:
+    """A bit for each of 2 to 4 cells a shingle: whether an odd number of the set's shingles falls into the cell."""
+    size = max(6, (2 * len(packed) // 5).bit_length())
+    cells = _large(packed) >> np.uint64(24) & np.uint64((1 << size) - 1)
+    return np.packbits(np.bincount(cells.astype(np.int64), minlength=1 << size) & 1, bitorder="little").tobytes()
+
+
+def _odd_cells(one: bytes, other: bytes) -> int:
+    """Cells in which the parities of two sets differ: never more than the shingles that only one of them has."""
+    one, other = np.frombuffer(one, "u1"), np.frombuffer(other, "u1")
+    size = min(len(one), len(other))
+    one, other = (np.bitwise_xor.reduce(x.reshape(-1, size)) for x in (one, other))
+    return int(np.bitwise_count(one ^ other).sum())
+
+
+def _outside(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For sets ``a`` and their centre ``b``: the number ``x`` of shingles of ``a`` that the centre's bitmap lacks.
+
+    ``unlike`` holds the first of them, and ``near`` tells whether they are so few that the two sets may be
+    similar. A bitmap takes a seventh of its set's space, so whole sets don't travel to each of their centres.
+    """
+    bitmap = F.pandas_udf(lambda grams: grams.map(_bitmap), "binary")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            most = _most_errors(batch["n_shingles"].to_numpy(), percent)
+            count, unlike = [], []
+            for grams, bits, errors in zip(batch["grams"], batch["bits"], most.tolist()):
+                grams = _large(grams)
+                out = grams[~passes(np.frombuffer(bits, "<u8"), grams)]
+                count.append(len(out))
+                unlike.append(_small(out[:errors + 1]))
+            yield batch[["a", "b"]].assign(x=count, unlike=pd.Series(unlike, index=batch.index, dtype=object), near=count <= most)
+
+    centres = sets.join(spokes.select(F.col("b").alias("row")).distinct(), "row").select(F.col("row").alias("b"), bitmap("grams").alias("bits"))
+    both = spokes.join(centres, "b").join(sets.select(F.col("row").alias("a"), "n_shingles", "grams"), "a")
+    return both.mapInPandas(compare, "a long, b long, x long, unlike binary, near boolean")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For sets ``a`` and ``b``: the number ``x`` of shingles that only one has, the first of them, and ``linked``.
+
+    Those that ``b`` lacks come first: edits rarely agree in what they add, but often in what they remove.
     """
 
     def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            unlike, linked = [], []
+            count, unlike, linked = [], [], []
             for one, other in zip(batch["one"], batch["other"]):
                 one, other = _large(one), _large(other)
                 apart = np.concatenate([np.setdiff1d(one, other, assume_unique=True), np.setdiff1d(other, one, assume_unique=True)])
                 both = (len(one) + len(other) - len(apart)) // 2
                 linked.append(100 * both >= percent * (both + len(apart)))
-                unlike.append(_small(apart))
-            yield batch[["a", "b"]].assign(unlike=pd.Series(unlike, index=batch.index, dtype=object), linked=linked)
+                count.append(len(apart))
+                unlike.append(_small(apart[:_most_errors(len(one), percent) + 1]))
+            yield batch[["a", "b"]].assign(x=count, unlike=pd.Series(unlike, index=batch.index, dtype=object), linked=linked)
 
     both = (pairs.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("one")), "a")
             .join(sets.select(F.col("row").alias("b"), F.col("grams").alias("other")), "b"))
-    return both.select("a", "b", "one", "other").mapInPandas(differ, "a long, b long, unlike binary, linked boolean")
+    return both.select("a", "b", "one", "other").mapInPandas(differ, "a long, b long, x long, unlike binary, linked boolean")
 
 
-def _linked_apart(apart: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of similar sets in different components, from their differences to a common centre.
+def _close_apart(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in different components that may be similar, as they differ alike from a centre.
 
     If a set differs from the centre in x shingles and a similar one in y, of which they share s, then
-    the two differ in x + y - 2s shingles. That is at most the e errors which their sizes allow, so s is
-    x - e or more. Two such sets share one of their first e + 1 differences in any common order.
+    the two differ in x + y - 2s shingles. That is at most the e errors which their sizes allow, so each
+    has at most e differences of its own. Two such sets share one of their first e + 1 differences in any
+    common order, unless x + y is at most e; then both are similar to the centre. The same holds for the
+    shingles outside of the centre's bitmap if one of the sets has more than e of them (isn't ``near``).
     """
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            size = batch["n"].to_numpy()
-            errors = (100 - percent) * (size + 100 * size // percent) // (100 + percent)
-            unlike = [_large(u) for u in batch.pop("unlike")]
-            some = [u[:e + 1].view(np.int64) for u, e in zip(unlike, errors.tolist())]
-            counts = [len(x) for x in some]
-            rows = batch.assign(x=[len(u) for u in unlike]).loc[batch.index.repeat(counts)]
+            some = [_large(u).view(np.int64) for u in batch.pop("unlike")]
+            counts = [len(u) for u in some]
+            rows = batch.loc[batch.index.repeat(counts)]
             yield rows.assign(at=np.concatenate([np.arange(c) for c in counts]), gram=np.concatenate(some))
 
-    first = apart.select("a", "b", "n", "component", "unlike").mapInPandas(
-        spread, "a long, b long, n long, component long, x int, at int, gram long")
-    others = first.select("b", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("x").alias("y"),
+    first = apart.select("a", "b", "whole", "n", "component", "x", "unlike").mapInPandas(
+        spread, "a long, b long, whole boolean, n long, component long, x long, at int, gram long")
+    others = first.select("b", "whole", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("x").alias("y"),
                           F.col("component").alias("other"), F.col("at").alias("to"))
     # From their first common difference on, both must have enough left to make up for the rest.
     close = f"2 * least(x - at, y - to) >= x + y - {100 - percent} * (n + m) div {100 + percent}"
-    pairs = first.join(others, ["b", "gram"]).where("a < c and component <> other").where(close)
-    pairs = pairs.groupBy("a", "c").agg(F.min("b").alias("b"))
-    both = pairs.join(apart.select("a", "b", "n", F.col("unlike").alias("one")), ["a", "b"]).join(
-        apart.select(F.col("a").alias("c"), "b", F.col("n").alias("m"), F.col("unlike").alias("two")), ["c", "b"])
+    pairs = first.join(others, ["b", "whole", "gram"]).where("a < c and component <> other").where(close)
+    return pairs.select("a", F.col("c").alias("b")).distinct()
 
-    @F.pandas_udf("long")
-    def differing(one: pd.Series, two: pd.Series) -> pd.Series:
-        return pd.Series([len(np.setxor1d(_large(x), _large(y), assume_unique=True)) for x, y in zip(one, two)], dtype="int64")
 
-    found = both.select("a", F.col("c").alias("b"), (F.col("n") + F.col("m")).alias("sizes"),
-                        differing("one", "two").alias("differing"))
-    return found.where(f"100 * (sizes - differing) >= {percent} * (sizes + differing)").select("a", "b")
+def _maybe_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose parities don't rule out that they are similar; few others are left."""
+    parities = F.pandas_udf(lambda grams: grams.map(_parities), "binary")
+    small = sets.where("grams is not null").select("row", F.col("n_shingles").alias("n"), parities("grams").alias("odd"))
+    both = (pairs.join(small.select(F.col("row").alias("a"), F.col("n").alias("m"), F.col("odd").alias("one")), "a")
+            .join(small.select(F.col("row").alias("b"), "n", F.col("odd").alias("other")), "b"))
+    apart = F.pandas_udf(lambda one, other: pd.Series([_odd_cells(*x) for x in zip(one, other)], dtype="int64"), "long")
+    return both.where(apart("one", "other") <= F.expr(f"{100 - percent} * (n + m) div {100 + percent}")).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
@@ -260,8 +311,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     name no component. Repeated rows are returned each.
 
     No link between components is lost, and yet big groups aren't compared pair by pair. Sets that
-    share a key are first compared with the most central of them. Of those still in different
-    components, only pairs that differ from it in the same way are compared.
+    share a key are first compared with the most central of them, by a bitmap and, if that leaves it
+    open, in full. Of those still in different components, only pairs that differ from it in the same
+    way are compared.
     """
     if percent < 80:
         raise ValueError("the index needs a similarity of 80 percent or more")
@@ -282,8 +334,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     centre = members.join(weight, "row").groupBy("key").agg(F.max(F.struct("weight", "row")).getField("row").alias("centre"))
     members = staged(members.join(centre, "key"), "centres")
     spokes = members.where("row <> centre").select(F.col("row").alias("a"), F.col("centre").alias("b")).distinct()
-    differences = staged(_differences(spokes, sets, percent), "differences")
-    links = differences.where("linked").select("a", "b")
+    outside = staged(_outside(spokes, sets, percent), "outside")
+    near = staged(_compared(outside.where("near").select("a", "b"), sets, percent), "near")
+    links = near.where("linked").select("a", "b")
     placed = members.join(components(links).withColumnRenamed("node", "row"), "row", "left")
     placed = placed.withColumn("component", F.coalesce("component", "row"))
     # Sets outside each other's component can only be similar if they differ from the centre alike.
@@ -291,8 +344,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     split = around.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     split = around.join(split.where("least < most").select("key"), "key")
     split = staged(split.select("row", "centre", "n", "component").distinct(), "split")
-    apart = differences.drop("linked").join(split.withColumnsRenamed({"row": "a", "centre": "b"}), ["a", "b"])
-    links = links.unionAll(_linked_apart(apart, percent))
+    apart = outside.drop("near").withColumn("whole", F.lit(False)).unionByName(near.drop("linked").withColumn("whole", F.lit(True)))
+    apart = apart.join(split.withColumnsRenamed({"row": "a", "centre": "b"}), ["a", "b"])
+    close = staged(_maybe_similar(_close_apart(apart, percent), sets, percent), "close")
+    links = links.unionAll(_compared(close, sets, percent).where("linked").select("a", "b"))
     return _named(sets, first, components(links), id_col)
 
 

@@ -41,6 +41,39 @@ def test_a_word_may_be_longer_than_a_block(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(rows).collect()} == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
 
 
+def test_sketches_never_rule_out_a_similar_set():
+    rng = np.random.default_rng(5)
+    for size in (1, 2, 7, 60, 900):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) << np.uint64(1))
+        for swapped in {0, 1, size // 5, size}:
+            other = np.unique(np.concatenate([one[swapped:], rng.integers(0, 1 << 63, swapped + size // 9, dtype=np.uint64)]))
+            packed = [similarity._small(x) for x in (one, other)]
+            differing = len(np.setxor1d(*map(similarity._large, packed)))
+            odd = similarity._odd_cells(*map(similarity._parities, packed))
+            assert odd <= differing and (swapped < size or size < 60 or odd > differing / 3)
+            bits = np.frombuffer(similarity._bitmap(packed[1]), "<u8")
+            assert similarity.passes(bits, similarity._large(packed[1])).all()
+
+
+def test_groups_around_a_common_passage_equal_those_of_all_pairs(spark):
+    rng, texts = random.Random(11), []
+    common = prose(rng, 60)
+    for _ in range(25):
+        own = prose(rng, rng.choice([15, 40, 70])).split()
+        for _ in range(3):
+            edited = own[:]
+            edited[rng.randrange(len(own))] = prose(rng, 1)
+            texts.append(f"{common} {' '.join(edited)}")
+    sets = [set(zip(*(t.lower().split()[k:] for k in range(5)))) for t in texts]
+    near = [[b for b, other in enumerate(sets) if 100 * len(one & other) >= 80 * len(one | other)] for one in sets]
+    least, before = list(range(len(texts))), None
+    while least != before:
+        least, before = [min(least[b] for b in near[a]) for a in range(len(texts))], least
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similarity.similar_groups(rows, shingle=5, percent=80).collect()}
+    assert got == dict(enumerate(least))
+
+
 def test_exact_passages_of_fifty_words_are_found(spark):
     rng, rows = random.Random(3), []
     shared = [prose(rng, 50) for _ in range(30)]
