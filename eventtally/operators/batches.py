@@ -87,6 +87,21 @@ def unprocessed_messages(log: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def minute_completeness(new_events: DataFrame, rollups: DataFrame, attempts: DataFrame, log: DataFrame) -> DataFrame:
+    """Per minute: events ``counted``, events still ``waiting`` in the log, and whether it is ``complete``.
+
+    ``new_events`` (``partition``, ``offset``, ``bucket``) are those that the earlier ``rollups`` don't hold. One
+    counts as soon as a successful attempt covered its offset, and once however many did.
+    """
+    ok = attempts.where(~F.col("failed")).select("attempt_id", "partition", "first_offset", "last_offset")
+    pairs = covered_messages(new_events.select("partition", "offset", "bucket"), ok, log, how="left")
+    applied = pairs.groupBy("partition", "offset", "bucket").agg((F.count("attempt_id") > 0).alias("applied"))
+    fresh = applied.groupBy("bucket").agg(F.count_if("applied").alias("counted"), F.count_if(~F.col("applied")).alias("waiting"))
+    earlier = rollups.groupBy("bucket").agg(F.sum("count").alias("counted")).withColumn("waiting", F.lit(0).cast("long"))
+    return (earlier.unionByName(fresh).groupBy("bucket").agg(F.sum("counted").alias("counted"), F.sum("waiting").alias("waiting"))
+            .withColumn("complete", F.col("waiting") == 0))
+
+
 def retry_report(attempts: DataFrame) -> DataFrame:
     """Per offset range handed out: attempts, failures, successes, time and the last error."""
     last_failed = F.max_by(F.col("error"), F.when(F.col("failed"), F.struct("started_at", "attempt_id")))

@@ -28,7 +28,7 @@ GENERATED_PREFIX = "g"
 CLOSING = uuid.uuid4().hex
 
 
-def _parsed(requests: DataFrame) -> DataFrame:
+def with_json(requests: DataFrame) -> DataFrame:
     """Adds ``_json``: the body as JSON, or null if it isn't one JSON text.
 
     The parser ignores what follows a complete text. So the body is parsed as the first of two
@@ -89,7 +89,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     array gives none. The text is Spark's rendering of the parsed value, so white space
     and key order do not matter.
     """
-    requests, v = _parsed(requests), F.col("_json")
+    requests, v = with_json(requests), F.col("_json")
     placeholder = F.array(F.lit(None).cast("variant"))
     items = F.coalesce(_items(v), placeholder)
     exploded = requests.select("request_id", "received_at", v.isNull().alias("_bad"), F.posexplode(items).alias("pos", "e"))
@@ -99,7 +99,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def validate_events(requests: DataFrame) -> DataFrame:
     """Per (request, element position): whether it is valid and the fields at fault."""
-    requests, v = _parsed(requests), F.col("_json")
+    requests, v = with_json(requests), F.col("_json")
     items = F.coalesce(_items(v), F.array(F.lit(None).cast("variant")))
     exploded = requests.select("request_id", v.isNull().alias("_bad"), F.posexplode(items).alias("pos", "e"))
     issues = F.when(F.col("_bad"), F.array(F.lit("body"))).otherwise(element_issues(F.col("e")))
@@ -114,7 +114,7 @@ def with_decision(requests: DataFrame) -> DataFrame:
     ``ok`` is never null: every rule is coalesced, so a request is either accepted or
     refused and none can vanish between the two outputs.
     """
-    requests, v = _parsed(requests), F.col("_json")
+    requests, v = with_json(requests), F.col("_json")
     items = _items(v)
     is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
     n = F.coalesce(F.size(items), F.lit(0))

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventtally.functions.time import minute_bucket_or_fail
 from eventtally.operators import batches, lag, metrics
-from eventtally.plans.views import DECODED_CTES, decoded, tables
+from eventtally.plans.views import DECODED_CTES, STORE_CTES, counted, decoded, tables
 from eventtally.sources.tables import distinct_requests
 
 
@@ -130,6 +131,28 @@ SELECT partition, count(*) AS messages, count(*) FILTER (WHERE n > 0) AS covered
 FROM cov GROUP BY partition"""
 
 
+def minute_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every minute is counted and how much still waits, so that none is taken as final too early."""
+    t = tables(spark, data_dir)
+    fresh = counted(t).withColumn("bucket", minute_bucket_or_fail("occurred_text", "event_id"))
+    return batches.minute_completeness(fresh, t.rollups, t.attempts, t.log)
+
+
+MINUTE_COMPLETENESS_SQL = "WITH " + STORE_CTES + """,
+fresh AS (
+  SELECT make_timestamp((epoch_us(occurred_at) // 60000000) * 60000000) AS bucket,
+         EXISTS (SELECT 1 FROM batch_attempts a WHERE NOT a.failed AND a.partition = c.partition
+                   AND c."offset" BETWEEN a.first_offset AND a.last_offset) AS applied
+  FROM counted c
+),
+parts AS (
+  SELECT bucket, count AS counted, 0 AS waiting FROM old_rollups
+  UNION ALL SELECT bucket, CAST(applied AS INTEGER), CAST(NOT applied AS INTEGER) FROM fresh
+)
+SELECT bucket, CAST(sum(counted) AS BIGINT) AS counted, CAST(sum(waiting) AS BIGINT) AS waiting, sum(waiting) = 0 AS complete
+FROM parts GROUP BY bucket"""
+
+
 def retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.retry_report(tables(spark, data_dir).attempts)
 

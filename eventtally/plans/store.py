@@ -34,7 +34,7 @@ from eventtally.session import path_exists
 from eventtally import schemas
 from eventtally.functions.time import minute_bucket_or_fail, minute_of
 from eventtally.operators.dedupe import ARRIVAL, drop_known, first_copies
-from eventtally.operators.rollups import merge_rollups
+from eventtally.operators.rollups import merge_rollups, value_or_fail
 
 PARTS = [T.StructField("commit_id", T.StringType()), T.StructField("attempt", T.StringType())]
 LEDGER_ROWS = T.StructType([
@@ -224,7 +224,7 @@ class CommitStore:
         claimed = drop_known(first_copies(observed, order=order), self._at(version).ledger())
         bucket = (minute_of(F.col("occurred_at")) if timed == "occurred_at"
                   else minute_bucket_or_fail("occurred_text", "event_id"))
-        rows = claimed.select("event_id", bucket.alias("bucket"), "type", "value").observe(
+        rows = claimed.select("event_id", bucket.alias("bucket"), "type", value_or_fail().alias("value")).observe(
             kept, F.count(F.lit(1)).alias("claimed"))
         self._write("ledger", commit_id, attempt, rows)
         total, inserted = int(seen.get.get("events", 0)), int(kept.get.get("claimed", 0))

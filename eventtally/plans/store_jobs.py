@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.operators import reads, reports
+from eventtally.operators.dead_letters import examined_messages
 from eventtally.operators.dedupe import claim_new_events as claim
 from eventtally.operators.messages import decode_messages
 from eventtally.plans import ingest_jobs
 from eventtally.plans.store import CommitStore, new_commit_id
 from eventtally.plans.store_reads import export_rows
-from eventtally.plans.views import AS_OF_CTE, COUNTED_CTES, STORE_CTES, decoded, latest_append, new_rollups, open_store, store, tables
+from eventtally.plans.views import AS_OF_CTE, COUNTED_CTES, LOG_TIME_REGEX, STORE_CTES, decoded, latest_append, new_rollups, open_store, store, tables
 from eventtally.session import new_work_dir
 
 #: What the store needs of a decoded log event.
@@ -80,6 +81,49 @@ def aggregate_log(spark: SparkSession, data_dir: str, root: str | None = None) -
 AGGREGATE_LOG_SQL = STORE_AFTER_LOG_SQL
 
 
+def aggregate_with_dead_letters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply every readable message of the log to the store and set the others aside.
+
+    A bad message neither fails the job nor holds up those behind it. Each run writes the dead letters, with
+    their original bytes, to a folder of its own under ``dead_letters`` in the store's root, and returns them.
+    ``counted`` tells whether the event was counted all the same, through a readable copy or by an
+    earlier run; the others are the ones to mend and send again.
+    """
+    t = tables(spark, data_dir)
+    s = open_store(spark, t, root, "aggregate")
+    run, messages = new_commit_id("log"), examined_messages(t.log)
+    apply_log(s, messages.where("reason is null"), run)
+    letters = messages.where("reason is not null").select(
+        "partition", "offset", "timestamp", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "event_id", "reason")
+    path = f"{s.root}/dead_letters/run={run}"
+    letters.write.parquet(path)
+    letters = spark.read.schema(letters.schema).parquet(path)
+    known = letters.select("event_id").distinct().join(s.ledger(), "event_id", "left_semi").withColumn("known", F.lit(True))
+    return letters.join(known, "event_id", "left").select(
+        "partition", "offset", "event_id", "reason", F.coalesce("known", F.lit(False)).alias("counted"))
+
+
+AGGREGATE_WITH_DEAD_LETTERS_SQL = f"""
+WITH texts AS (SELECT partition, "offset", decode(value) AS v FROM log_messages WHERE value IS NOT NULL),
+parsed AS (SELECT partition, "offset", CASE WHEN json_valid(v) THEN CAST(v AS JSON) END AS v FROM texts),
+fields AS (
+  SELECT partition, "offset", coalesce(json_type(v) = 'OBJECT', false) AS is_object,
+         CASE WHEN json_type(v, '$.eventId') = 'VARCHAR' THEN json_extract_string(v, '$.eventId') END AS event_id,
+         coalesce(json_type(v, '$.type') = 'VARCHAR' AND json_type(v, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false) AS typed,
+         coalesce(regexp_full_match(json_extract_string(v, '$.occurredAt'), '{LOG_TIME_REGEX}')
+                  AND TRY_CAST(json_extract_string(v, '$.occurredAt') AS TIMESTAMPTZ) IS NOT NULL, false) AS timed
+  FROM parsed
+),
+judged AS (
+  SELECT *, CASE WHEN NOT is_object THEN 'json' WHEN event_id IS NULL OR NOT typed THEN 'field'
+                 WHEN NOT timed THEN 'time' END AS reason
+  FROM fields
+),
+known AS (SELECT event_id FROM processed_events UNION SELECT event_id FROM judged WHERE reason IS NULL)
+SELECT j.partition, j."offset", j.event_id, j.reason, k.event_id IS NOT NULL AS counted
+FROM judged j LEFT JOIN known k ON j.event_id = k.event_id WHERE j.reason IS NOT NULL"""
+
+
 def reset_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Empty store and ledger, then re-aggregate the whole log from nothing."""
     t = tables(spark, data_dir)
