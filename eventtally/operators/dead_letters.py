@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventtally.functions.columns import computed
 from eventtally.functions.time import parse_time
 from eventtally.operators.ingest import NUMBER_KINDS, with_json
 
@@ -37,4 +38,4 @@ def examined_messages(log: DataFrame) -> DataFrame:
     lacking = F.col("event_id").isNull() | F.col("type").isNull() | F.col("value").isNull()
     reason = (F.when(~F.col("is_object"), "json").when(lacking, "field")
               .when(parse_time("occurred_text").isNull(), "time"))
-    return read.withColumn("reason", reason).drop("is_object")
+    return computed(read.withColumn("reason", reason).drop("is_object"))

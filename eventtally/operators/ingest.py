@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventtally.functions.columns import computed
 from eventtally.functions.text import utf16_length
 from eventtally.functions.time import INGEST_TIME_PATTERN, parse_time
 
@@ -34,10 +35,21 @@ def with_json(requests: DataFrame) -> DataFrame:
     The parser ignores what follows a complete text. So the body is parsed as the first of two
     elements, and the second has to be the closing mark, which no body can know.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{CLOSING}"]')))
-    whole = F.try_variant_get("_both", "$[1]", "string") == CLOSING
     # Columns of their own keep Spark from parsing again wherever the result is used.
-    return requests.withColumn("_both", both).withColumn("_json", F.when(whole, F.try_variant_get("_both", "$[0]", "variant"))).drop("_both")
+    return requests.withColumn("_both", _marked(F.col("body"))).withColumn("_json", _unmarked(F.col("_both"))).drop("_both")
+
+
+def _marked(body: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{CLOSING}"]')))
+
+
+def _unmarked(both: Column) -> Column:
+    return F.when(F.try_variant_get(both, "$[1]", "string") == CLOSING, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def _parsed(body: Column) -> Column:
+    """The JSON that ``with_json`` adds, as an expression for a single use."""
+    return _unmarked(_marked(body))
 
 
 def _items(v: Column) -> Column:
@@ -150,7 +162,8 @@ def _reject_fields() -> list[Column]:
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """The rejects table: refused requests with code ``invalid_event`` and their problems."""
-    return with_decision(requests).where(~F.col("ok")).select(*_reject_fields())
+    judged = with_decision(requests).select("request_id", "received_at", "ok", "_problem", "_detail")
+    return computed(judged).where(~F.col("ok")).select(*_reject_fields())
 
 
 def outbox_rows(requests: DataFrame, encode) -> DataFrame:
@@ -180,7 +193,7 @@ def outbox_rows(requests: DataFrame, encode) -> DataFrame:
 
 def accepted_elements(requests: DataFrame) -> DataFrame:
     """One row per element of an accepted request: request_id, pos, the element, received_at."""
-    d = with_decision(requests).where(F.col("ok"))
+    d = computed(with_decision(requests).select("request_id", "received_at", "ok", "_items")).where("ok")
     return d.select("request_id", "received_at", F.posexplode("_items").alias("pos", "e")).select(
         "request_id", F.col("pos").cast("int").alias("pos"), "e", "received_at")
 

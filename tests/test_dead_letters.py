@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventtally import schemas
 from eventtally.operators.batches import minute_completeness
+from eventtally.operators.dead_letters import examined_messages
 from eventtally.operators.messages import decode_messages
 from eventtally.plans import store_jobs
 from eventtally.plans.store import CommitStore
@@ -51,3 +53,15 @@ def test_an_event_covered_twice_counts_once_and_failures_cover_nothing(spark):
     rollups = spark.createDataFrame([(minute[0], "t", 5, 5.0), (minute[2], "t", 1, 1.0)], schemas.ROLLUPS)
     got = sorted(tuple(r)[1:] for r in minute_completeness(fresh, rollups, attempts, log).collect())
     assert got == [(1, 0, True), (1, 2, False), (8, 0, True)]
+
+
+def test_a_filter_on_the_reason_parses_no_message_again(spark, capsys):
+    log = spark.range(1).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"),
+                                F.encode(F.lit("k"), "UTF-8").alias("key"), F.encode(F.col("id").cast("string"), "UTF-8").alias("value"))
+    messages = examined_messages(log)
+
+    def parses(df):
+        df.explain("extended")
+        return capsys.readouterr().out.split("Optimized Logical Plan")[1].count("parseJson")
+
+    assert parses(messages.where("reason is null")) == parses(messages) > 0
