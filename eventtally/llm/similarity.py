@@ -263,6 +263,27 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "one", "other").mapInPandas(differ, "a long, b long, x long, unlike binary, linked boolean")
 
 
+def _differences(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the differences ``unlike``, each told apart by its centre and kind, with its row and its place there."""
+    some = [_large(u) for u in batch["unlike"]]
+    counts = np.array([len(u) for u in some], dtype=np.int64)
+    rows = np.repeat(np.arange(len(batch)), counts)
+    around = mix(2 * batch["b"].to_numpy().astype(np.uint64) + batch["whole"].to_numpy().astype(np.uint64))
+    grams = mix(np.concatenate([*some, np.zeros(0, np.uint64)]) + around[rows])
+    return grams.view(np.int64), rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _shared_differences(apart: DataFrame) -> DataFrame:
+    """``gram``: the differences that several sets have from the same centre."""
+
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"gram": _differences(batch)[0]})
+
+    grams = apart.select("b", "whole", "unlike").mapInPandas(hashes, "gram long")
+    return grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("gram")
+
+
 def _close_apart(apart: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets in different components that may be similar, as they differ alike from a centre.
 
@@ -271,22 +292,25 @@ def _close_apart(apart: DataFrame, percent: int) -> DataFrame:
     has at most e differences of its own. Two such sets share one of their first e + 1 differences in any
     common order, unless x + y is at most e; then both are similar to the centre. The same holds for the
     shingles outside of the centre's bitmap if one of the sets has more than e of them (isn't ``near``).
+
+    Most differences belong to one set alone, so a filter keeps them from travelling to the join.
     """
+    apart = staged(apart.select("a", "b", "whole", "n", "component", "x", "unlike"), "apart")
+    shared = staged(_shared_differences(apart), "shared-differences")
+    keep = apart.sparkSession.sparkContext.broadcast(key_filter(shared, "gram"))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            some = [_large(u).view(np.int64) for u in batch.pop("unlike")]
-            counts = [len(u) for u in some]
-            rows = batch.loc[batch.index.repeat(counts)]
-            yield rows.assign(at=np.concatenate([np.arange(c) for c in counts]), gram=np.concatenate(some))
-
-    first = apart.select("a", "b", "whole", "n", "component", "x", "unlike").mapInPandas(
-        spread, "a long, b long, whole boolean, n long, component long, x long, at int, gram long")
-    others = first.select("b", "whole", "gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("x").alias("y"),
+            grams, rows, at = _differences(batch)
+            hit = passes(keep.value, grams)
+            yield batch[["a", "n", "component", "x"]].iloc[rows[hit]].assign(at=at[hit], gram=grams[hit])
+
+    first = apart.mapInPandas(spread, "a long, n long, component long, x long, at int, gram long")
+    others = first.select("gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("x").alias("y"),
                           F.col("component").alias("other"), F.col("at").alias("to"))
     # From their first common difference on, both must have enough left to make up for the rest.
     close = f"2 * least(x - at, y - to) >= x + y - {100 - percent} * (n + m) div {100 + percent}"
-    pairs = first.join(others, ["b", "whole", "gram"]).where("a < c and component <> other").where(close)
+    pairs = first.join(others, "gram").where("a < c and component <> other").where(close)
     return pairs.select("a", F.col("c").alias("b")).distinct()
 
 

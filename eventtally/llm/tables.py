@@ -10,6 +10,8 @@ from eventtally.session import new_work_dir
 
 #: Texts that a Python worker holds at a time; a few of them can be very long.
 TEXTS = 1000
+#: Spark's setting that frees the shuffle files of a query when it ends, not when its plan is forgotten.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -27,11 +29,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back.
 
     Later steps that read it several times don't compute it again, and a lost executor costs
-    a reread instead of the whole lineage.
+    a reread instead of the whole lineage. What was shuffled on the way is freed at once.
     """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, name)}/rows"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

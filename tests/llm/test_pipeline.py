@@ -1,11 +1,16 @@
 """The whole corpus pipeline on a small table and an empty one, and words of any length. Texts are made up."""
 
+import glob
+import os
 import random
+import tempfile
+import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventtally.llm import passages, similarity, words
+from eventtally.llm import passages, similarity, tables, words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -86,3 +91,25 @@ def test_exact_passages_of_fifty_words_are_found(spark):
         covered[r.doc_id][r.start_word:r.end_word] = True
     assert set(covered) == {*range(30, 60), 100} and all(covered[k][40:90].all() for k in range(30, 60))
     assert covered[100][:130].all()
+
+
+def test_staging_frees_what_was_shuffled(spark):
+    def shuffled():
+        local = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+        return set(glob.glob(f"{os.environ.get('SPARK_LOCAL_DIRS', local)}/blockmgr-*/*/shuffle_*.data"))
+
+    before, setting = shuffled(), spark.conf.get(tables.FREE_SHUFFLES, None)
+    rows = tables.staged(spark.range(1000).groupBy(F.expr("id % 7 as k")).count(), "counts")
+    deadline = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 7 and spark.conf.get(tables.FREE_SHUFFLES, None) == setting
+
+
+def test_only_shared_differences_are_looked_up(spark):
+    """Sets 1 and 2 differ alike from centre 9 in one shingle; set 3 has the same one, but around another centre."""
+    shingles = lambda *x: similarity._small(np.array(x, dtype=np.uint64) << np.uint64(24))
+    rows = [(1, 9, False, shingles(5, 6)), (2, 9, False, shingles(5, 7)), (3, 8, False, shingles(5, 8)), (1, 9, True, shingles(6))]
+    apart = spark.createDataFrame(rows, "a long, b long, whole boolean, unlike binary")
+    assert similarity._shared_differences(apart).count() == 1
