@@ -36,12 +36,18 @@ def start(spark: SparkSession, request_stream: DataFrame, checkpoint: str, sink:
     once = request_stream.dropDuplicates(["request_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        events = ingest.ingest_events(batch).select(*[f.name for f in EVENT_ROWS.fields])
-        sink.write(batch_id, {
-            "events": events,
-            "messages": encode_messages(events),
-            "rejects": ingest.rejected_requests(batch),
-        })
+        # Three tables are written; without these copies each would read the state and the bodies again.
+        batch = batch.persist()
+        events = ingest.ingest_events(batch).select(*[f.name for f in EVENT_ROWS.fields]).persist()
+        try:
+            sink.write(batch_id, {
+                "events": events,
+                "messages": encode_messages(events),
+                "rejects": ingest.rejected_requests(batch),
+            })
+        finally:
+            events.unpersist()
+            batch.unpersist()
 
     q = once.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return (q.trigger(availableNow=True) if available_now else q).start()
