@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventtally import schemas
 
 
-def log_files(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The log as a folder of Parquet files, oldest file first, a few files per micro-batch."""
-    return (spark.readStream.schema(schemas.LOG_MESSAGES)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(path))
+def _files(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
+def log_files(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The log as a folder of Parquet files, oldest file first, a few files per micro-batch.
+
+    With None a micro-batch takes every file that has arrived. Files written in parallel have no order
+    among them, so they belong in one micro-batch.
+    """
+    return _files(spark, path, schemas.LOG_MESSAGES, files_per_trigger)
 
 
 def log_kafka(spark: SparkSession, servers: str, topic: str, max_offsets: int | None = None) -> DataFrame:
@@ -24,12 +33,9 @@ def log_kafka(spark: SparkSession, servers: str, topic: str, max_offsets: int |
     return reader.load().select("key", "value", "partition", "offset", "timestamp")
 
 
-def request_files(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Request bodies as a folder of Parquet files arriving over time."""
-    return (spark.readStream.schema(schemas.REQUESTS)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(path))
+def request_files(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Request bodies as a folder of Parquet files arriving over time; None takes all at once."""
+    return _files(spark, path, schemas.REQUESTS, files_per_trigger)
 
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
