@@ -26,6 +26,10 @@ from eventtally.plans.views import COUNTED_CTES
 from eventtally.streaming.sinks import BatchSink
 from eventtally.streaming.sources import prefer_rocksdb_state
 
+#: Files that a micro-batch of the window counts reads. An emission is one small file for each state partition,
+#: and every micro-batch costs a pass over all of them, so it should take in several emissions.
+FILES_PER_TRIGGER = 4096
+
 FIRST_COPY = T.StructType([
     T.StructField("event_id", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),
@@ -74,7 +78,7 @@ def start_window_counts(spark: SparkSession, first_copies_path: str, checkpoint:
     """Fold the emitted first copies into minute windows; changed windows go to ``windows``."""
     prefer_rocksdb_state(spark)
     source = (spark.readStream.schema(FIRST_COPY).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", 64).parquet(first_copies_path))
+              .option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(first_copies_path))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         sink.write(batch_id, {"windows": batch})
