@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventtally.llm.tables import staged
+from eventtally.llm.tables import free, staged
 
 
 def _pull(edges: DataFrame, onto: DataFrame) -> DataFrame:
@@ -28,10 +28,14 @@ def components(links: DataFrame) -> DataFrame:
         large = _pull(both.where("b > a"), least).where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = _pull(large, least).unionAll(least.select("a", F.col("least").alias("b")))
-        edges = staged(small.where("a <> b").select(*down).distinct(), "links")
+        last, edges = edges, staged(small.where("a <> b").select(*down).distinct(), "links")
+        free(last)
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
         before = now
     roots = edges.select("b").distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots.select("b", "b"))
+    found = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots.select("b", "b"))
+    found = staged(found, "components")
+    free(edges)
+    return found

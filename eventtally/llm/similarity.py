@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventtally.llm.bpe import text_batches
 from eventtally.llm.components import components
 from eventtally.llm.shared_values import key_filter, passes, shared_values
-from eventtally.llm.tables import staged
+from eventtally.llm.tables import free, staged
 from eventtally.llm.words import mix, shingle_hashes, word_hashes
 
 @dataclass(frozen=True)
@@ -219,7 +219,7 @@ def _odd_cells(one: bytes, other: bytes) -> int:
 def _outside(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For sets ``a`` and their centre ``b``: the number ``x`` of shingles of ``a`` that the centre's bitmap lacks.
 
-    ``unlike`` holds the first of them, and ``near`` tells whether they are so few that the two sets may be
+    ``unlike`` holds them, and ``near`` tells whether they are so few that the two sets may be
     similar. A bitmap takes a seventh of its set's space, so whole sets don't travel to each of their centres.
     """
     bitmap = F.pandas_udf(lambda grams: grams.map(_bitmap), "binary")
@@ -228,11 +228,11 @@ def _outside(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             most = _most_errors(batch["n_shingles"].to_numpy(), percent)
             count, unlike = [], []
-            for grams, bits, errors in zip(batch["grams"], batch["bits"], most.tolist()):
+            for grams, bits in zip(batch["grams"], batch["bits"]):
                 grams = _large(grams)
                 out = grams[~passes(np.frombuffer(bits, "<u8"), grams)]
                 count.append(len(out))
-                unlike.append(_small(out[:errors + 1]))
+                unlike.append(_small(out))
             yield batch[["a", "b"]].assign(x=count, unlike=pd.Series(unlike, index=batch.index, dtype=object), near=count <= most)
 
     centres = sets.join(spokes.select(F.col("b").alias("row")).distinct(), "row").select(F.col("row").alias("b"), bitmap("grams").alias("bits"))
@@ -241,7 +241,7 @@ def _outside(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For sets ``a`` and ``b``: the number ``x`` of shingles that only one has, the first of them, and ``linked``.
+    """For sets ``a`` and ``b``: the number ``x`` of shingles that only one has, these as ``unlike``, and ``linked``.
 
     Those that ``b`` lacks come first: edits rarely agree in what they add, but often in what they remove.
     """
@@ -255,7 +255,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 both = (len(one) + len(other) - len(apart)) // 2
                 linked.append(100 * both >= percent * (both + len(apart)))
                 count.append(len(apart))
-                unlike.append(_small(apart[:_most_errors(len(one), percent) + 1]))
+                unlike.append(_small(apart))
             yield batch[["a", "b"]].assign(x=count, unlike=pd.Series(unlike, index=batch.index, dtype=object), linked=linked)
 
     both = (pairs.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("one")), "a")
@@ -263,25 +263,24 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "one", "other").mapInPandas(differ, "a long, b long, x long, unlike binary, linked boolean")
 
 
-def _differences(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the differences ``unlike``, each told apart by its centre and kind, with its row and its place there."""
+def _differences(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the differences ``unlike``, each told apart by its centre and kind, with its row."""
     some = [_large(u) for u in batch["unlike"]]
-    counts = np.array([len(u) for u in some], dtype=np.int64)
-    rows = np.repeat(np.arange(len(batch)), counts)
+    rows = np.repeat(np.arange(len(batch)), np.array([len(u) for u in some], dtype=np.int64))
     around = mix(2 * batch["b"].to_numpy().astype(np.uint64) + batch["whole"].to_numpy().astype(np.uint64))
-    grams = mix(np.concatenate([*some, np.zeros(0, np.uint64)]) + around[rows])
-    return grams.view(np.int64), rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.concatenate([*some, np.zeros(0, np.uint64)]) + around[rows]), rows
 
 
 def _shared_differences(apart: DataFrame) -> DataFrame:
-    """``gram``: the differences that several sets have from the same centre."""
+    """``value``: the leading bits of differences that several sets have from the same centre; a few others slip in."""
+    size = apart.agg(F.sum(F.octet_length("unlike").cast("long"))).first()[0] or 0
 
-    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            yield pd.DataFrame({"gram": _differences(batch)[0]})
+            grams, rows = _differences(batch)
+            yield grams, mix(batch["a"].to_numpy().astype(np.uint64))[rows]
 
-    grams = apart.select("b", "whole", "unlike").mapInPandas(hashes, "gram long")
-    return grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("gram")
+    return shared_values(apart.select("a", "b", "whole", "unlike"), hashes, size)
 
 
 def _close_apart(apart: DataFrame, percent: int) -> DataFrame:
@@ -293,25 +292,34 @@ def _close_apart(apart: DataFrame, percent: int) -> DataFrame:
     common order, unless x + y is at most e; then both are similar to the centre. The same holds for the
     shingles outside of the centre's bitmap if one of the sets has more than e of them (isn't ``near``).
 
-    Most differences belong to one set alone, so a filter keeps them from travelling to the join.
+    In the order used, differences that no other set has come first. They use up errors and meet nothing,
+    so a set with many edits of its own meets few others, or none, however many sets surround its centre.
     """
-    apart = staged(apart.select("a", "b", "whole", "n", "component", "x", "unlike"), "apart")
+    apart = staged(apart.select("a", "b", "whole", "near", "n", "component", "x", "unlike"), "apart")
     shared = staged(_shared_differences(apart), "shared-differences")
-    keep = apart.sparkSession.sparkContext.broadcast(key_filter(shared, "gram"))
+    keep = apart.sparkSession.sparkContext.broadcast(key_filter(shared, "value"))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            grams, rows, at = _differences(batch)
+            grams, rows = _differences(batch)
             hit = passes(keep.value, grams)
-            yield batch[["a", "n", "component", "x"]].iloc[rows[hit]].assign(at=at[hit], gram=grams[hit])
-
-    first = apart.mapInPandas(spread, "a long, n long, component long, x long, at int, gram long")
-    others = first.select("gram", F.col("a").alias("c"), F.col("n").alias("m"), F.col("x").alias("y"),
-                          F.col("component").alias("other"), F.col("at").alias("to"))
+            own, common = (np.bincount(rows[x], minlength=len(batch)) for x in (~hit, hit))
+            grams, rows = grams[hit], rows[hit]
+            at = np.arange(len(rows)) - (np.cumsum(common) - common)[rows]
+            first = at <= (_most_errors(batch["n"].to_numpy(), percent) - own)[rows]
+            grams, rows, at = grams[first], rows[first], at[first]
+            yield batch[["a", "near", "n", "component", "x"]].iloc[rows].assign(left=common[rows] - at, gram=grams.view(np.int64))
+
+    first = apart.mapInPandas(spread, "a long, near boolean, n long, component long, x long, left long, gram long")
+    others = first.select("gram", F.col("a").alias("c"), F.col("near").alias("beside"), F.col("n").alias("m"),
+                          F.col("x").alias("y"), F.col("component").alias("other"), F.col("left").alias("rest"))
     # From their first common difference on, both must have enough left to make up for the rest.
-    close = f"2 * least(x - at, y - to) >= x + y - {100 - percent} * (n + m) div {100 + percent}"
-    pairs = first.join(others, "gram").where("a < c and component <> other").where(close)
-    return pairs.select("a", F.col("c").alias("b")).distinct()
+    close = f"2 * least(left, rest) >= x + y - {100 - percent} * (n + m) div {100 + percent}"
+    # Two sets near the centre are told by their whole differences.
+    pairs = first.join(others, "gram").where("a < c and component <> other and not (near and beside)").where(close)
+    pairs = staged(pairs.select("a", F.col("c").alias("b")).distinct(), "pairs")
+    free(apart, shared)
+    return pairs
 
 
 def _maybe_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -343,36 +351,46 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError("the index needs a similarity of 80 percent or more")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     keys = staged(_shared_keys(rows, shingle, percent), "shared-keys")
-    found = staged(_index(rows, shingle, percent, key_filter(keys, "key")).distinct(), "candidates")
+    candidates = found = staged(_index(rows, shingle, percent, key_filter(keys, "key")).distinct(), "candidates")
     several = found.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     found = staged(found.join(several.select("key"), "key"), "index")
+    free(keys, candidates)
     sets = staged(_described(rows, shingle, key_filter(found, "node"))
                   .withColumn("row", F.monotonically_increasing_id()), "sets")
     # One row stands for all copies of a set.
     first = sets.where("grams is not null").groupBy("node").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"))
-    members = staged(found.join(first, "node").select("key", "row", "n"), "members")
+    members = indexed = staged(found.join(first, "node").select("key", "row", "n"), "members")
+    free(found)
 
     # The centre of a key is the set that shares most keys with most others.
     weight = members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("size")), "key")
     weight = weight.groupBy("row").agg(F.sum("size").alias("weight"))
     centre = members.join(weight, "row").groupBy("key").agg(F.max(F.struct("weight", "row")).getField("row").alias("centre"))
     members = staged(members.join(centre, "key"), "centres")
+    free(indexed)
     spokes = members.where("row <> centre").select(F.col("row").alias("a"), F.col("centre").alias("b")).distinct()
     outside = staged(_outside(spokes, sets, percent), "outside")
     near = staged(_compared(outside.where("near").select("a", "b"), sets, percent), "near")
     links = near.where("linked").select("a", "b")
-    placed = members.join(components(links).withColumnRenamed("node", "row"), "row", "left")
+    joined = components(links)
+    placed = members.join(joined.withColumnRenamed("node", "row"), "row", "left")
     placed = placed.withColumn("component", F.coalesce("component", "row"))
     # Sets outside each other's component can only be similar if they differ from the centre alike.
     around = placed.where("row <> centre")
     split = around.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     split = around.join(split.where("least < most").select("key"), "key")
     split = staged(split.select("row", "centre", "n", "component").distinct(), "split")
-    apart = outside.drop("near").withColumn("whole", F.lit(False)).unionByName(near.drop("linked").withColumn("whole", F.lit(True)))
+    free(members, joined)
+    whole = near.drop("linked").withColumns({"near": F.lit(False), "whole": F.lit(True)})
+    apart = outside.withColumn("whole", F.lit(False)).unionByName(whole)
     apart = apart.join(split.withColumnsRenamed({"row": "a", "centre": "b"}), ["a", "b"])
-    close = staged(_maybe_similar(_close_apart(apart, percent), sets, percent), "close")
+    pairs = _close_apart(apart, percent)
+    close = staged(_maybe_similar(pairs, sets, percent), "close")
     links = links.unionAll(_compared(close, sets, percent).where("linked").select("a", "b"))
-    return _named(sets, first, components(links), id_col)
+    joined = components(links)
+    named = staged(_named(sets, first, joined, id_col), "groups")
+    free(sets, outside, near, split, pairs, close, joined)
+    return named
 
 
 def _named(sets: DataFrame, first: DataFrame, joined: DataFrame, id_col: str) -> DataFrame:

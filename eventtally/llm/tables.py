@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from eventtally.session import new_work_dir
 TEXTS = 1000
 #: Spark's setting that frees the shuffle files of a query when it ends, not when its plan is forgotten.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The new folder that each staged step was written to.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -32,7 +36,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     a reread instead of the whole lineage. What was shuffled on the way is freed at once.
     """
     spark = df.sparkSession
-    path = f"{new_work_dir(spark, name)}/rows"
+    folder = new_work_dir(spark, name)
+    path = f"{folder}/rows"
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
@@ -42,7 +47,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
             spark.conf.unset(FREE_SHUFFLES)
         else:
             spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
+    _folders[rows] = folder
+    return rows
+
+
+def free(*steps: DataFrame) -> None:
+    """Removes the files of steps that ``staged`` returned, once nothing reads them any more."""
+    for step in steps:
+        context, folder = step.sparkSession.sparkContext, _folders.pop(step)
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def packed(df: DataFrame, **columns) -> DataFrame:

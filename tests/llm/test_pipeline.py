@@ -113,3 +113,13 @@ def test_only_shared_differences_are_looked_up(spark):
     rows = [(1, 9, False, shingles(5, 6)), (2, 9, False, shingles(5, 7)), (3, 8, False, shingles(5, 8)), (1, 9, True, shingles(6))]
     apart = spark.createDataFrame(rows, "a long, b long, whole boolean, unlike binary")
     assert similarity._shared_differences(apart).count() == 1
+
+
+def test_sets_with_edits_of_their_own_are_not_paired(spark):
+    """Sets 1 to 30 share one difference from centre 99 and have 39 of their own; 41 and 42 share 30 of 40."""
+    shingles = lambda x: similarity._small(np.sort(np.array(x, dtype=np.uint64) << np.uint64(24)))
+    unlike = {k: [7, *range(100 * k, 100 * k + 39)] for k in range(1, 31)}
+    unlike |= {k: [*range(50, 80), *range(100 * k, 100 * k + 10)] for k in (41, 42)}
+    rows = [(k, 99, False, False, 400, k, len(x), shingles(x)) for k, x in unlike.items()]
+    apart = spark.createDataFrame(rows, "a long, b long, whole boolean, near boolean, n long, component long, x long, unlike binary")
+    assert [tuple(r) for r in similarity._close_apart(apart, 90).collect()] == [(41, 42)]
