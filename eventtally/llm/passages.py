@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventtally.llm.bpe import text_batches
 from eventtally.llm.shared_values import key_filter, passes, shared_values
-from eventtally.llm.tables import packed, staged, unpacked
+from eventtally.llm.tables import free, packed, staged, unpacked
 from eventtally.llm.words import mix, word_hashes, words_of_all
 
 #: Words per seed, and how many neighbouring words each of them but the first is picked from.
@@ -315,12 +315,14 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.withColumn("digest", F.md5("text"))
     copies = staged(_copies(rows), "copies")
     rows, digests = rows.drop("digest"), rows
-    shared = key_filter(staged(_shared_seeds(rows), "shared-seeds"), "seed")
-    sightings = staged(_sightings(rows, least_words, shared), "sightings")
+    shared = staged(_shared_seeds(rows), "shared-seeds")
+    sightings = staged(_sightings(rows, least_words, key_filter(shared, "seed")), "sightings")
+    free(shared)
     seen = sightings.select("id", F.explode(F.arrays_zip("seeds", "places")).alias("seen")).select(
         F.col("seen.seeds").alias("seed"), "id", F.col("seen.places").alias("at"))
     # One row per pair of documents, each match in one number.
-    matches = seen.join(staged(_first_holders(seen), "first-holders"), "seed").where("id <> other").groupBy("id", "other").agg(
+    holders = staged(_first_holders(seen), "first-holders")
+    matches = seen.join(holders, "seed").where("id <> other").groupBy("id", "other").agg(
         F.collect_list(F.expr("shiftleft(cast(at as long), 32) + to")).alias("matches"))
     matches = matches.join(copies, ["id", "other"], "left_anti")
 
@@ -330,8 +332,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield batch[["id", "other"]].assign(regions=pd.Series(regions, index=batch.index, dtype=object))
 
     kind = rows.schema["id"].dataType.simpleString()
-    regions = staged(matches.mapInPandas(chained, f"id {kind}, other {kind}, regions array<struct<"
-                                         "begin:int,end:int,aim:int,until:int,low:int,high:int>>"), "regions")
+    regions = around = staged(matches.mapInPandas(chained, f"id {kind}, other {kind}, regions array<struct<"
+                                                  "begin:int,end:int,aim:int,until:int,low:int,high:int>>"), "regions")
+    free(sightings, holders)
     wanted = regions.select("id").union(regions.select("other")).union(copies.select("other")).distinct()
     documents = staged(_marks(digests, key_filter(wanted.select(F.xxhash64("id").alias("name")), "name")), "marks")
     marks = documents.groupBy("id").agg(F.collect_set("marks").alias("marks")).select("id", F.explode("marks").alias("marks"))
@@ -360,7 +363,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whole = copies.join(documents.select(F.col("id").alias("other"), "digest", size.alias("size")).distinct(), ["other", "digest"])
     whole = whole.where(F.col("size") >= least_words).select(
         "id", "other", F.lit(0), "size", F.lit(0), "size", F.lit(1.0))
-    return found.union(whole).withColumnRenamed("id", id_col)
+    found = staged(found.union(whole).withColumnRenamed("id", id_col), "passages")
+    free(copies, around, documents)
+    return found
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventtally.llm import passages, similarity, tables, words
+from eventtally.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -123,3 +124,14 @@ def test_sets_with_edits_of_their_own_are_not_paired(spark):
     rows = [(k, 99, False, False, 400, k, len(x), shingles(x)) for k, x in unlike.items()]
     apart = spark.createDataFrame(rows, "a long, b long, whole boolean, near boolean, n long, component long, x long, unlike binary")
     assert [tuple(r) for r in similarity._close_apart(apart, 90).collect()] == [(41, 42)]
+
+
+def test_operators_leave_only_their_result_on_disk(spark):
+    rng = random.Random(8)
+    shared = prose(rng, 60)
+    docs = spark.createDataFrame([(k, f"{prose(rng, 40)} {shared}") for k in range(6)], "doc_id long, text string")
+    folder = shared_dir(spark).removeprefix("file:")
+    for operator in (passages.shared_passages, similarity.similar_groups):
+        before = set(glob.glob(f"{folder}/*/rows"))
+        found = operator(docs)
+        assert len(set(glob.glob(f"{folder}/*/rows")) - before) == 1 and found.count() >= 5
