@@ -113,6 +113,20 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, penalty: float = 1e-4)
     return w
 
 
+def _patterns(texts: DataFrame) -> DataFrame:
+    """How many texts (``n``) have each ``pattern`` of votes; those without a visible character have -1.
+
+    A filter on the pattern would make Spark vote twice on every text, in a second Python worker for each
+    task. Workers stay, so later steps would have that much less memory.
+    """
+    @F.pandas_udf("long")
+    def pattern(column: pd.Series) -> pd.Series:
+        places = 3 ** np.arange(len(HEURISTICS))
+        return pd.Series([int(votes(figures(t)) @ places) if t.strip() else -1 for t in column], dtype="int64")
+
+    return texts.select(pattern("text").alias("pattern")).groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
+
+
 def train(docs: DataFrame, text_col: str = "text", sample: int = 3000, seed: int = 0) -> Scorer:
     """Weighs the heuristics on all texts, then fits the scorer to about ``sample`` of them.
 
@@ -123,13 +137,8 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = 3000, seed: int
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.length(F.trim("text")) > 0)
     base = len(HEURISTICS)
-
-    @F.pandas_udf("long")
-    def pattern(column: pd.Series) -> pd.Series:
-        places = 3 ** np.arange(base)
-        return pd.Series([int(votes(figures(t)) @ places) if t.strip() else -1 for t in column], dtype="int64")
-
-    seen = texts.select(pattern("text").alias("pattern")).where("pattern >= 0").groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).orderBy("pattern").toPandas()
+    seen = _patterns(texts).orderBy("pattern").toPandas()
+    seen = seen[seen["pattern"] >= 0]
     if seen.empty:
         return Scorer(np.zeros((1 << BITS) + len(FIGURES) + 1))
     patterns = seen["pattern"].to_numpy()[:, None] // 3 ** np.arange(base) % 3

@@ -65,8 +65,8 @@ def shared_values(rows: DataFrame, values: Callable[[Iterator[pd.DataFrame]], It
     ``values`` makes arrays of hashes and of their owners' names from the batches of ``rows``. Hashes travel
     sorted and packed, at most two owners of each per task. A cell holds those that start with the same
     bits; the number of cells grows with ``size``, the bytes behind the rows, so that a task can hold
-    several. What only two owners share is overlooked if 24 bits of their names agree, in one of 16
-    million pairs.
+    several. A task takes its cells one by one, so Spark may give it as many as it likes. What only two
+    owners share is overlooked if 24 bits of their names agree, in one of 16 million pairs.
     """
     bits = min(max(4, (size >> 22).bit_length()), 32)
     spare = np.uint64(32 - bits)
@@ -101,5 +101,5 @@ def shared_values(rows: DataFrame, values: Callable[[Iterator[pd.DataFrame]], It
             found = found[least != most].astype(np.uint64) | np.uint64(int(group["cell"].iloc[0]) << 32)
             yield pd.DataFrame({"value": (found << spare).view(np.int64)})
 
-    cells = rows.mapInPandas(gather, "cell long, rows binary").repartition(1 << bits, "cell")
+    cells = rows.mapInPandas(gather, "cell long, rows binary").repartition("cell")
     return cells.sortWithinPartitions("cell").mapInPandas(shared, "value long")

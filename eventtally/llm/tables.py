@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventtally.session import new_work_dir
 
 
-#: Texts that a Python worker holds at a time; a few of them can be very long.
+#: Texts that a task or its Python worker holds at a time; a few of them can be very long.
 TEXTS = 1000
 #: Spark's setting that frees the shuffle files of a query when it ends, not when its plan is forgotten.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,10 +19,10 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def small_batches(spark: SparkSession) -> None:
-    """From now on the session hands Python workers no more than ``TEXTS`` rows at a time."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    now = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(now, TEXTS) if now > 0 else TEXTS)
+    """From now on the session reads, and hands to Python workers, no more than ``TEXTS`` rows at a time."""
+    for setting in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"):
+        now = int(spark.conf.get(setting))
+        spark.conf.set(setting, min(now, TEXTS) if now > 0 else TEXTS)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

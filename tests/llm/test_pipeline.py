@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventtally.llm import passages, similarity, tables, words
+from eventtally.llm import passages, quality, similarity, tables, words
 from eventtally.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
@@ -38,6 +38,25 @@ def test_pipeline_of_nothing(spark, work):
     assert corpus_pipeline.run(spark, work).collect() == []
 
 
+def test_a_task_reads_few_texts_at_a_time(spark):
+    settings = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = {s: spark.conf.get(s) for s in settings}
+    try:
+        tables.small_batches(spark)
+        assert all(0 < int(spark.conf.get(s)) <= tables.TEXTS for s in settings)
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
+def test_heuristics_vote_once_on_each_text(spark, capsys):
+    texts = spark.createDataFrame([("Some words.",), ("Some more words.",), ("\t",)], "text string")
+    patterns = quality._patterns(texts)
+    patterns.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sum(r.n for r in patterns.collect() if r.pattern >= 0) == 2
+
+
 def test_a_word_may_be_longer_than_a_block(spark):
     long = "a" * 3_000_000
     assert len(words.word_hashes(f"x {long} y")) == 3
